@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators.features import distinct_shoppers
 from cartwheel.session import broadcast_if_small
-from cartwheel.sources.runs import LatestRun
+from cartwheel.sources.runs import LATEST_RUN_CTES_SQL, LatestRun
 
 # Offer budget in dollars for each spending tier.
 TIER_BUDGETS = {"heavy": 150, "moderate": 100, "light": 50}
@@ -141,3 +141,54 @@ def budget_selection(shoppers: DataFrame, catalog: DataFrame, run: LatestRun, bu
         F.col("pick.price").alias("price"),
         (F.col("pick.remaining") / 100.0).alias("remaining"),
     )
+
+
+# Reference SQL (DuckDB dialect).
+BASKET_TOTALS_SQL = (
+    "WITH "
+    + LATEST_RUN_CTES_SQL
+    + """
+, per_tx AS (
+  SELECT transaction_id, sum(occurrences) AS item_count, sum(product_price * occurrences) AS items_total
+  FROM run_lines WHERE copies IS NOT NULL GROUP BY transaction_id
+)
+SELECT t.transaction_id, CAST(coalesce(p.item_count, 0) AS BIGINT) AS item_count,
+       CAST(coalesce(p.items_total, 0) AS DOUBLE) AS items_total
+FROM run_tx t LEFT JOIN per_tx p ON t.transaction_id = p.transaction_id
+"""
+)
+
+BASKET_TOTAL_RECONCILIATION_SQL = (
+    "WITH "
+    + LATEST_RUN_CTES_SQL
+    + """
+, per_tx AS (
+  SELECT transaction_id, sum(product_price * occurrences) AS items_total
+  FROM run_lines WHERE copies IS NOT NULL GROUP BY transaction_id
+),
+j AS (
+  SELECT t.transaction_id, t.total_price, CAST(coalesce(p.items_total, 0) AS DOUBLE) AS items_total
+  FROM run_tx t LEFT JOIN per_tx p ON t.transaction_id = p.transaction_id
+)
+SELECT transaction_id, total_price, items_total, total_price - items_total AS difference,
+       CASE WHEN total_price IS NULL THEN 'missing_total' ELSE 'mismatch' END AS reason
+FROM j WHERE total_price IS NULL OR abs(total_price - items_total) > 0.005
+"""
+)
+
+BASKET_LINES_SQL = (
+    "WITH "
+    + LATEST_RUN_CTES_SQL
+    + """
+, items AS (
+  SELECT l.transaction_id, l.product_id, l.product_price, l.product_sale, l.product_display
+  FROM run_lines l, range(l.occurrences) r(i)
+  WHERE l.copies IS NOT NULL
+)
+SELECT transaction_id,
+       CAST(row_number() OVER (PARTITION BY transaction_id ORDER BY product_id NULLS LAST,
+            product_price NULLS LAST, product_sale NULLS LAST, product_display NULLS LAST) AS INT) AS position,
+       product_id, product_price, product_sale, product_display
+FROM items
+"""
+)

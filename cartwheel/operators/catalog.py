@@ -21,3 +21,15 @@ def unpromoted_products(catalog: DataFrame) -> DataFrame:
     return catalog.join(promoted_products(catalog).select("product_id"), "product_id", "left_anti").select(
         *catalog.columns
     )
+
+
+# Reference SQL (DuckDB dialect).
+PROMOTED_PRODUCTS_SQL = """
+SELECT product_id, category, price, on_sale, on_display FROM product_catalog
+WHERE coalesce(on_sale, false) OR coalesce(on_display, false)
+"""
+
+UNPROMOTED_PRODUCTS_SQL = """
+SELECT product_id, category, price, on_sale, on_display FROM product_catalog
+WHERE NOT (coalesce(on_sale, false) OR coalesce(on_display, false))
+"""

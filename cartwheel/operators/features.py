@@ -283,3 +283,17 @@ features AS (
 )
 
 CUSTOMER_FEATURES_SQL = "WITH " + LATEST_RUN_CTES_SQL + "," + FEATURES_CTE_SQL + "\nSELECT * FROM features\n"
+
+
+def with_features(select_sql: str) -> str:
+    """Reference SQL (DuckDB dialect) of a query over the feature table CTE ``features``."""
+    return "WITH " + LATEST_RUN_CTES_SQL + "," + FEATURES_CTE_SQL + select_sql
+
+
+def with_customers(select_sql: str) -> str:
+    """Reference SQL over the latest-run CTEs plus ``shopper_rows``, ``zips`` and ``customers``."""
+    return "WITH " + LATEST_RUN_CTES_SQL + "," + CUSTOMERS_CTE_SQL + select_sql
+
+
+CANONICAL_CATEGORY_SQL = _sql_canonical_category
+PAD5_SQL = _sql_pad5

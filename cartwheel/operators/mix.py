@@ -13,7 +13,7 @@ from cartwheel.functions.codes import normalized_payment
 from cartwheel.operators.features import canonical_catalog
 from cartwheel.schemas import CATEGORIES
 from cartwheel.session import broadcast_if_small
-from cartwheel.sources.runs import LatestRun
+from cartwheel.sources.runs import LATEST_RUN_CTES_SQL, LatestRun
 
 
 def category_ranking(run: LatestRun, catalog: DataFrame) -> DataFrame:
@@ -49,3 +49,44 @@ def payment_ranking(run: LatestRun) -> DataFrame:
         "customer_id", "payment", F.col("payment_count").cast("long"),
         F.row_number().over(w).cast("int").alias("payment_rank"),
     )
+
+
+def _category_ranking_sql() -> str:
+    from cartwheel.operators.features import CANONICAL_CATEGORY_SQL, with_customers
+
+    names = ", ".join(f"'{c}'" for c in CATEGORIES)
+    return with_customers(
+        f"""
+, cat AS (SELECT product_id, {CANONICAL_CATEGORY_SQL("category")} AS category FROM product_catalog),
+counts AS (
+  SELECT t.customer_id, c.category, CAST(sum(l.occurrences) AS BIGINT) AS category_count
+  FROM run_lines l JOIN run_tx t ON l.transaction_id = t.transaction_id
+  JOIN cat c ON l.product_id = c.product_id
+  WHERE t.customer_id IS NOT NULL AND c.category IN ({names})
+  GROUP BY t.customer_id, c.category
+)
+SELECT customer_id, category, category_count,
+       CAST(row_number() OVER (PARTITION BY customer_id ORDER BY category_count DESC, category) AS INT)
+         AS category_rank
+FROM counts
+"""
+    )
+
+
+# Reference SQL (DuckDB dialect).
+CATEGORY_RANKING_SQL = _category_ranking_sql()
+
+PAYMENT_RANKING_SQL = (
+    "WITH "
+    + LATEST_RUN_CTES_SQL
+    + """
+, counts AS (
+  SELECT customer_id, lower(trim(payment)) AS payment, CAST(count(*) AS BIGINT) AS payment_count
+  FROM run_tx WHERE customer_id IS NOT NULL AND payment IS NOT NULL GROUP BY 1, 2
+)
+SELECT customer_id, payment, payment_count,
+       CAST(row_number() OVER (PARTITION BY customer_id ORDER BY payment_count DESC, payment) AS INT)
+         AS payment_rank
+FROM counts
+"""
+)

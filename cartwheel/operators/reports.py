@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.binning import bin_bounds, bin_lower, bin_upper, equal_width_bin
 from cartwheel.functions.codes import canonical_category
-from cartwheel.operators.features import customers_with_state, distinct_shoppers
+from cartwheel.operators.features import (
+    CANONICAL_CATEGORY_SQL,
+    customers_with_state,
+    distinct_shoppers,
+    with_customers,
+    with_features,
+)
 from cartwheel.operators.ranking import exact_quantiles
 from cartwheel.schemas import SPENDING_TIERS
 from cartwheel.sources.runs import LatestRun
@@ -285,8 +291,9 @@ def zip_sales(shoppers: DataFrame, postal_codes: DataFrame, run: LatestRun) -> D
             F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
         )
     )
-    # One row per postal code reaches the ranking window.
-    ranked = _ranked(agg, [F.desc("revenue")], "revenue_rank", F.rank)
+    # One row per postal code reaches the ranking window. Revenue is ranked in
+    # whole cents, so float noise from summation order never splits a tie.
+    ranked = _ranked(agg, [F.desc(F.round("revenue", 2))], "revenue_rank", F.rank)
     return ranked.select(
         "zip", "state_name", F.col("customers").cast("long"), F.col("buyers").cast("long"),
         F.col("transactions").cast("long"), F.col("revenue").cast("double"), "revenue_rank",
@@ -306,7 +313,7 @@ def state_sales(shoppers: DataFrame, postal_codes: DataFrame, run: LatestRun) ->
             F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
         )
     )
-    ranked = _ranked(agg, [F.desc("revenue")], "revenue_rank", F.rank)
+    ranked = _ranked(agg, [F.desc(F.round("revenue", 2))], "revenue_rank", F.rank)
     return ranked.select(
         "state_name", F.col("customers").cast("long"), F.col("buyers").cast("long"),
         F.col("transactions").cast("long"), F.col("revenue").cast("double"),
@@ -403,3 +410,260 @@ def first_purchase_deviation(run: LatestRun) -> DataFrame:
         "customer_id", "first_transaction_id", "first_total", "mean_total",
         F.pow(F.col("first_total") - F.col("mean_total"), 2).alias("deviation"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+
+CATEGORY_COUNTS_SQL = f"""
+WITH c AS (
+  SELECT {CANONICAL_CATEGORY_SQL("category")} AS category FROM product_catalog
+), n AS (
+  SELECT category, CAST(count(*) AS BIGINT) AS product_count FROM c WHERE category IS NOT NULL GROUP BY 1
+)
+SELECT category, product_count,
+       CAST(row_number() OVER (ORDER BY product_count DESC, category) AS INT) AS category_rank
+FROM n
+"""
+
+GENDER_COUNTS_SQL = with_customers(
+    """
+, n AS (SELECT gender, CAST(count(*) AS BIGINT) AS customer_count FROM shopper_rows
+        WHERE gender IS NOT NULL GROUP BY 1)
+SELECT gender, customer_count,
+       CAST(row_number() OVER (ORDER BY customer_count DESC, gender) AS INT) AS gender_rank
+FROM n
+"""
+)
+
+STATE_COUNTS_SQL = with_customers(
+    """
+, n AS (SELECT state_name, CAST(count(*) AS BIGINT) AS customer_count FROM customers
+        WHERE state_name IS NOT NULL GROUP BY 1)
+SELECT state_name, customer_count,
+       CAST(row_number() OVER (ORDER BY customer_count DESC, state_name) AS INT) AS state_rank
+FROM n
+"""
+)
+
+AGE_HISTOGRAM_SQL = with_customers(
+    """
+, ages AS (SELECT CAST(age AS DOUBLE) AS age FROM shopper_rows WHERE age IS NOT NULL),
+b AS (SELECT CASE WHEN min(age) = max(age) THEN min(age) - 0.5 ELSE min(age) END AS lo,
+             CASE WHEN min(age) = max(age) THEN max(age) + 0.5 ELSE max(age) END AS hi FROM ages),
+binned AS (
+  SELECT least(greatest(CAST(floor((age - lo) / ((hi - lo) / 15)) AS INT) + 1, 1), 15) AS bin
+  FROM ages, b
+),
+counts AS (SELECT bin, count(*) AS n FROM binned GROUP BY bin)
+SELECT CAST(g.i AS INT) AS bin, lo + (g.i - 1) * (hi - lo) / 15 AS lower, lo + g.i * (hi - lo) / 15 AS upper,
+       CAST(coalesce(counts.n, 0) AS BIGINT) AS customer_count
+FROM range(1, 16) g(i) CROSS JOIN b LEFT JOIN counts ON counts.bin = g.i
+"""
+)
+
+SPEND_BY_FEATURE_SQL = with_features(
+    """
+, pts AS (SELECT CAST(age AS DOUBLE) AS x, total_spent AS y FROM features),
+b AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS xl,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS xh,
+             CASE WHEN min(y) = max(y) THEN min(y) - 0.5 ELSE min(y) END AS yl,
+             CASE WHEN min(y) = max(y) THEN max(y) + 0.5 ELSE max(y) END AS yh FROM pts),
+cells AS (
+  SELECT least(greatest(CAST(floor((x - xl) / ((xh - xl) / 15)) AS INT) + 1, 1), 15) AS x_bin,
+         least(greatest(CAST(floor((y - yl) / ((yh - yl) / 15)) AS INT) + 1, 1), 15) AS y_bin,
+         xl, xh, yl, yh
+  FROM pts, b
+)
+SELECT x_bin, y_bin, any_value(xl) + (x_bin - 1) * (any_value(xh) - any_value(xl)) / 15 AS x_lower,
+       any_value(xl) + x_bin * (any_value(xh) - any_value(xl)) / 15 AS x_upper,
+       any_value(yl) + (y_bin - 1) * (any_value(yh) - any_value(yl)) / 15 AS y_lower,
+       any_value(yl) + y_bin * (any_value(yh) - any_value(yl)) / 15 AS y_upper,
+       CAST(count(*) AS BIGINT) AS customer_count
+FROM cells GROUP BY x_bin, y_bin
+"""
+)
+
+SEGMENT_SALES_MATRIX_SQL = with_features(
+    """
+SELECT buyer_habit,
+       CAST(sum(total_spent) FILTER (WHERE buyer_spending = 'heavy') AS DOUBLE) AS heavy,
+       CAST(sum(total_spent) FILTER (WHERE buyer_spending = 'moderate') AS DOUBLE) AS moderate,
+       CAST(sum(total_spent) FILTER (WHERE buyer_spending = 'light') AS DOUBLE) AS light
+FROM features GROUP BY buyer_habit
+"""
+)
+
+SEGMENT_REVENUE_SHARE_SQL = with_features(
+    """
+, s AS (SELECT buyer_habit_spend AS segment, CAST(count(*) AS BIGINT) AS customers,
+               CAST(sum(total_spent) AS DOUBLE) AS revenue FROM features GROUP BY 1)
+SELECT segment, customers, revenue, revenue / sum(revenue) OVER () AS share,
+       CAST(row_number() OVER (ORDER BY revenue DESC, segment) AS INT) AS revenue_rank
+FROM s
+"""
+)
+
+PROMOTION_SHARE_BY_SEGMENT_SQL = with_features(
+    """
+, s AS (SELECT buyer_habit, buyer_spending, CAST(count(*) AS BIGINT) AS customers,
+               CAST(sum(products_purchased) AS BIGINT) AS items,
+               CAST(sum(both_on_sale_and_display + on_sale_only + on_display_only) AS BIGINT) AS promoted_items
+        FROM features GROUP BY 1, 2)
+SELECT *, CASE WHEN items = 0 THEN NULL ELSE promoted_items / items END AS promoted_share FROM s
+"""
+)
+
+GENDER_SEGMENT_MIX_SQL = with_customers(
+    """
+, s AS (SELECT gender, buyer_habit, buyer_spending, CAST(count(*) AS BIGINT) AS customers
+        FROM shopper_rows GROUP BY ALL)
+SELECT *, customers / sum(customers) OVER (PARTITION BY gender) AS share_of_gender FROM s
+"""
+)
+
+SPEND_DISTRIBUTION_SQL = with_features(
+    """
+SELECT 'count' AS statistic, CAST(count(total_spent) AS DOUBLE) AS value FROM features
+UNION ALL SELECT 'min', min(total_spent) FROM features
+UNION ALL SELECT 'max', max(total_spent) FROM features
+UNION ALL SELECT 'mean', avg(total_spent) FROM features
+UNION ALL SELECT 'stddev_pop', stddev_pop(total_spent) FROM features
+UNION ALL SELECT 'p10', quantile_cont(total_spent, 0.1) FROM features
+UNION ALL SELECT 'p25', quantile_cont(total_spent, 0.25) FROM features
+UNION ALL SELECT 'p50', quantile_cont(total_spent, 0.5) FROM features
+UNION ALL SELECT 'p75', quantile_cont(total_spent, 0.75) FROM features
+UNION ALL SELECT 'p90', quantile_cont(total_spent, 0.9) FROM features
+UNION ALL SELECT 'p99', quantile_cont(total_spent, 0.99) FROM features
+"""
+)
+
+HIGH_SPENDERS_SQL = with_features(
+    """
+, t AS (SELECT quantile_cont(total_spent, 0.9) AS threshold FROM features)
+SELECT customer_id, age, state_name, buyer_habit_spend, purchase_count, products_purchased, avg_spent,
+       total_spent, CAST(threshold AS DOUBLE) AS threshold
+FROM features, t WHERE total_spent > threshold
+"""
+)
+
+
+def _feature_correlation_sql() -> str:
+    cols = CORRELATION_FEATURES
+    parts = []
+    for i, a in enumerate(cols):
+        for b in cols[i + 1 :]:
+            parts.append(
+                f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, "
+                f"CASE WHEN stddev_pop({a}) = 0 OR stddev_pop({b}) = 0 THEN NULL "
+                f"ELSE greatest(-1.0, least(1.0, covar_pop({a}, {b}) / (stddev_pop({a}) * stddev_pop({b})))) END "
+                f"AS correlation FROM features"
+            )
+    return with_features("\n" + "\nUNION ALL\n".join(parts) + "\n")
+
+
+FEATURE_CORRELATION_SQL = _feature_correlation_sql()
+
+AGE_GROUP_SPEND_SQL = with_customers(
+    """
+, j AS (SELECT t.customer_id, t.total_price, CAST(floor(s.age / 10) * 10 AS INT) AS age_band
+        FROM run_tx t JOIN shopper_rows s ON t.customer_id = s.customer_id WHERE s.age IS NOT NULL)
+SELECT age_band, CAST(count(*) AS BIGINT) AS transactions, CAST(count(DISTINCT customer_id) AS BIGINT) AS customers,
+       CAST(coalesce(sum(total_price), 0) AS DOUBLE) AS total_amount, avg(total_price) AS avg_amount
+FROM j GROUP BY age_band
+"""
+)
+
+DEMOGRAPHIC_SPEND_SQL = with_customers(
+    """
+, j AS (SELECT t.customer_id, t.total_price, s.gender, CAST(floor(s.age / 10) * 10 AS INT) AS age_band
+        FROM run_tx t JOIN shopper_rows s ON t.customer_id = s.customer_id)
+SELECT gender, age_band, CAST(count(DISTINCT customer_id) AS BIGINT) AS buyers, CAST(count(*) AS BIGINT) AS transactions,
+       CAST(coalesce(sum(total_price), 0) AS DOUBLE) AS revenue,
+       coalesce(sum(total_price), 0) / count(DISTINCT customer_id) AS revenue_per_buyer
+FROM j GROUP BY gender, age_band
+"""
+)
+
+_CUSTOMER_SALES_SQL = """
+, per_cust AS (SELECT customer_id, count(*) AS transactions, sum(total_price) AS revenue
+               FROM run_tx WHERE customer_id IS NOT NULL GROUP BY customer_id),
+cs AS (SELECT c.customer_id, c.zip, c.state_name, p.transactions, p.revenue
+       FROM customers c LEFT JOIN per_cust p ON c.customer_id = p.customer_id)
+"""
+
+ZIP_SALES_SQL = with_customers(
+    _CUSTOMER_SALES_SQL
+    + """
+, z AS (SELECT zip, any_value(state_name) AS state_name, CAST(count(*) AS BIGINT) AS customers,
+               CAST(count(transactions) AS BIGINT) AS buyers,
+               CAST(coalesce(sum(transactions), 0) AS BIGINT) AS transactions,
+               CAST(coalesce(sum(revenue), 0) AS DOUBLE) AS revenue
+        FROM cs WHERE zip IS NOT NULL GROUP BY zip)
+SELECT *, CAST(rank() OVER (ORDER BY round(revenue, 2) DESC) AS INT) AS revenue_rank FROM z
+"""
+)
+
+STATE_SALES_SQL = with_customers(
+    _CUSTOMER_SALES_SQL
+    + """
+, s AS (SELECT state_name, CAST(count(*) AS BIGINT) AS customers, CAST(count(transactions) AS BIGINT) AS buyers,
+               CAST(coalesce(sum(transactions), 0) AS BIGINT) AS transactions,
+               CAST(coalesce(sum(revenue), 0) AS DOUBLE) AS revenue
+        FROM cs WHERE state_name IS NOT NULL GROUP BY state_name)
+SELECT *, revenue / customers AS revenue_per_customer,
+       CAST(rank() OVER (ORDER BY round(revenue, 2) DESC) AS INT) AS revenue_rank FROM s
+"""
+)
+
+PEAK_PERIODS_SQL = with_customers(
+    """
+, g AS (
+  SELECT 'weekday' AS grain, CAST(isodow(purchase_time) AS INT) AS period, total_price FROM run_tx
+  WHERE purchase_time IS NOT NULL
+  UNION ALL
+  SELECT 'month', CAST(month(purchase_time) AS INT), total_price FROM run_tx WHERE purchase_time IS NOT NULL
+), a AS (SELECT grain, period, CAST(count(*) AS BIGINT) AS transactions,
+                CAST(coalesce(sum(total_price), 0) AS DOUBLE) AS revenue FROM g GROUP BY 1, 2)
+SELECT *, CAST(rank() OVER (PARTITION BY grain ORDER BY transactions DESC) AS INT) AS period_rank FROM a
+"""
+)
+
+DAILY_CALENDAR_SQL = with_customers(
+    """
+, d AS (SELECT CAST(purchase_time AS DATE) AS sale_date, count(*) AS transactions, sum(total_price) AS revenue
+        FROM run_tx WHERE purchase_time IS NOT NULL GROUP BY 1),
+b AS (SELECT min(sale_date) AS lo, max(sale_date) AS hi FROM d),
+cal AS (SELECT CAST(lo + INTERVAL (i) DAY AS DATE) AS sale_date, CAST(i + 1 AS INT) AS period
+        FROM b, range(0, date_diff('day', lo, hi) + 1) r(i))
+SELECT cal.sale_date, cal.period, CAST(coalesce(d.transactions, 0) AS BIGINT) AS transactions,
+       CAST(coalesce(d.revenue, 0) AS DOUBLE) AS revenue
+FROM cal LEFT JOIN d ON cal.sale_date = d.sale_date
+"""
+)
+
+PURCHASE_INTERVAL_SQL = with_customers(
+    """
+, t AS (SELECT customer_id, purchase_time,
+               lag(purchase_time) OVER (PARTITION BY customer_id ORDER BY purchase_time, transaction_id) AS prev
+        FROM run_tx WHERE customer_id IS NOT NULL AND purchase_time IS NOT NULL)
+SELECT customer_id, CAST(count(*) AS BIGINT) AS purchases, min(purchase_time) AS first_purchase,
+       max(purchase_time) AS last_purchase,
+       CASE WHEN count(*) > 1 THEN date_diff('second', min(purchase_time), max(purchase_time)) / 86400.0 / (count(*) - 1) END
+         AS mean_gap_days,
+       CASE WHEN count(*) > 1 THEN max(date_diff('second', prev, purchase_time)) / 86400.0 END AS max_gap_days
+FROM t GROUP BY customer_id
+"""
+)
+
+FIRST_PURCHASE_DEVIATION_SQL = with_customers(
+    """
+, t AS (SELECT customer_id, transaction_id, total_price,
+               row_number() OVER (PARTITION BY customer_id ORDER BY purchase_time, transaction_id) AS rn,
+               avg(total_price) OVER (PARTITION BY customer_id) AS mean_total
+        FROM run_tx WHERE customer_id IS NOT NULL AND purchase_time IS NOT NULL AND total_price IS NOT NULL)
+SELECT customer_id, transaction_id AS first_transaction_id, total_price AS first_total, mean_total,
+       (total_price - mean_total) * (total_price - mean_total) AS deviation
+FROM t WHERE rn = 1
+"""
+)

@@ -170,3 +170,114 @@ def bootstrap_segment_spend(
         F.percentile("rep_mean", lower_p).alias("lower"), F.percentile("rep_mean", upper_p).alias("upper")
     )
     return seg.join(interval, "segment").select("segment", "mean_spent", "lower", "upper")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+
+def key_uniform_sql(text_expr: str) -> str:
+    """SQL for ``u``: the first eight hex digits of md5(text) as an integer, plus a half, over 2^32."""
+    return f"((CAST(('0x' || substr(md5({text_expr}), 1, 8)) AS BIGINT) + 0.5) / 4294967296.0)"
+
+
+def _split_sql_body(salt: str) -> str:
+    u = key_uniform_sql(f"'{salt}:' || CAST(customer_id AS VARCHAR)")
+    return f"""
+, base AS (SELECT customer_id, buyer_habit_spend AS label, {u} AS u FROM features),
+c AS (SELECT label, count(*) AS n_c FROM base GROUP BY label),
+tot AS (SELECT sum(n_c) AS n, CAST(ceil(sum(n_c) * 0.2) AS BIGINT) AS t FROM c),
+q AS (SELECT label, n_c, (t * n_c) // n AS q0, (t * n_c) % n AS rem, t FROM c, tot),
+r AS (SELECT *, row_number() OVER (ORDER BY rem DESC, n_c DESC, label) AS ord FROM q),
+quota AS (SELECT label, q0 + CASE WHEN ord <= t - (SELECT sum(q0) FROM q) THEN 1 ELSE 0 END AS quota FROM r),
+ranked AS (SELECT customer_id, label, row_number() OVER (PARTITION BY label ORDER BY u, customer_id) AS rk FROM base),
+split AS (SELECT ranked.customer_id, ranked.label, ranked.rk <= quota.quota AS is_test
+          FROM ranked JOIN quota ON ranked.label = quota.label)
+"""
+
+
+
+
+
+def _sampling_sql() -> dict[str, str]:
+    from cartwheel.operators.features import with_customers, with_features
+
+    fold_u = key_uniform_sql("'fold:' || CAST(customer_id AS VARCHAR)")
+    out = {
+        "stratified_split": with_features(_split_sql_body("split") + "SELECT customer_id, label, is_test FROM split\n"),
+        "stratified_folds": with_features(
+            _split_sql_body("split")
+            + f""", train AS (SELECT customer_id, label, {fold_u} AS u FROM split WHERE NOT is_test)
+SELECT customer_id, label,
+       CAST((row_number() OVER (PARTITION BY label ORDER BY u, customer_id) - 1) % 5 AS INT) AS fold
+FROM train
+"""
+        ),
+        "weighted_assignment": with_customers(
+            f"""
+SELECT customer_id,
+       CASE WHEN {key_uniform_sql("'arm:' || CAST(customer_id AS VARCHAR)")} < 0.1 THEN 'holdout' ELSE 'offer' END AS arm
+FROM shopper_rows
+"""
+        ),
+        "sample_with_replacement": with_customers(
+            f"""
+, req AS (SELECT CAST(purchase_time AS DATE) AS draw_date, count(*) AS n FROM run_tx
+          WHERE purchase_time IS NOT NULL GROUP BY 1),
+pool AS (SELECT customer_id, row_number() OVER (ORDER BY customer_id) AS position FROM shopper_rows),
+size AS (SELECT count(*) AS n_pool FROM pool),
+draws AS (
+  SELECT draw_date, CAST(j AS INT) AS draw_no,
+         CAST(floor({key_uniform_sql("'draw:' || strftime(draw_date, '%Y-%m-%d') || ':' || CAST(j AS VARCHAR)")}
+                    * n_pool) + 1 AS BIGINT) AS position
+  FROM req, size, range(1, n + 1) r(j)
+)
+SELECT d.draw_date, d.draw_no, p.customer_id FROM draws d JOIN pool p ON d.position = p.position
+"""
+        ),
+        "rebalance_sample": f"""
+WITH s AS (
+  SELECT product_id,
+         CASE WHEN coalesce(on_sale, false) OR coalesce(on_display, false) THEN 'promoted' ELSE 'other' END AS stratum
+  FROM product_catalog
+), pos AS (SELECT product_id, stratum, row_number() OVER (PARTITION BY stratum ORDER BY product_id) AS position FROM s),
+sizes AS (SELECT stratum, count(*) AS size FROM s GROUP BY stratum),
+k AS (SELECT CAST(floor(0.7 * coalesce((SELECT size FROM sizes WHERE stratum = 'promoted'), 0)) AS BIGINT) AS k,
+             (SELECT count(*) FROM s) AS total),
+req AS (SELECT sizes.stratum, sizes.size, CASE WHEN sizes.stratum = 'promoted' THEN k ELSE total - k END AS n
+        FROM sizes, k),
+draws AS (
+  SELECT stratum, CAST(j AS INT) AS draw_no,
+         CAST(floor({key_uniform_sql("'rebalance:' || stratum || ':' || CAST(j AS VARCHAR)")} * size) + 1 AS BIGINT)
+           AS position
+  FROM req, range(1, n + 1) r(j)
+)
+SELECT d.stratum, d.draw_no, p.product_id FROM draws d JOIN pos p ON d.stratum = p.stratum AND d.position = p.position
+""",
+        "bootstrap_segment_spend": with_features(
+            f"""
+, pos AS (SELECT buyer_habit_spend AS segment, total_spent,
+                 row_number() OVER (PARTITION BY buyer_habit_spend ORDER BY customer_id) AS position FROM features),
+seg AS (SELECT segment, count(*) AS size, avg(total_spent) AS mean_spent FROM pos GROUP BY segment),
+draws AS (
+  SELECT segment, b,
+         CAST(floor({key_uniform_sql("'boot:' || segment || ':' || CAST(b AS VARCHAR) || ':' || CAST(j AS VARCHAR)")}
+                    * size) + 1 AS BIGINT) AS position
+  FROM seg, range(1, 201) rb(b), range(1, size + 1) rj(j)
+),
+means AS (SELECT d.segment, d.b, avg(p.total_spent) AS m FROM draws d
+          JOIN pos p ON d.segment = p.segment AND d.position = p.position GROUP BY d.segment, d.b)
+SELECT seg.segment, seg.mean_spent, quantile_cont(m, 0.025) AS lower, quantile_cont(m, 0.975) AS upper
+FROM means JOIN seg ON means.segment = seg.segment GROUP BY seg.segment, seg.mean_spent
+"""
+        ),
+    }
+    return out
+
+
+SAMPLING_SQL = _sampling_sql()
+STRATIFIED_SPLIT_SQL = SAMPLING_SQL["stratified_split"]
+STRATIFIED_FOLDS_SQL = SAMPLING_SQL["stratified_folds"]
+WEIGHTED_ASSIGNMENT_SQL = SAMPLING_SQL["weighted_assignment"]
+SAMPLE_WITH_REPLACEMENT_SQL = SAMPLING_SQL["sample_with_replacement"]
+REBALANCE_SAMPLE_SQL = SAMPLING_SQL["rebalance_sample"]
+BOOTSTRAP_SEGMENT_SPEND_SQL = SAMPLING_SQL["bootstrap_segment_spend"]
