@@ -222,3 +222,75 @@ def key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
             ("postal_codes", "zip", r.postal_codes),
         ]
     )
+
+
+# ---------------------------------------------------------------- stores, snapshots and saved runs
+
+
+def store_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the newest complete run into a fresh store; row counts per store table."""
+    from cartwheel.session import new_workspace
+    from cartwheel.sources.store import store_load as load
+
+    return load(raw(spark, tables_dir), new_workspace(spark, "store") + "/store")
+
+
+def customer_feature_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the feature table, save it as a new snapshot and return the saved rows."""
+    from cartwheel.session import new_workspace
+    from cartwheel.sources.snapshots import latest_features_scan as scan
+    from cartwheel.sources.snapshots import save_feature_snapshot
+
+    path = new_workspace(spark, "features") + "/feature_snapshots"
+    version = save_feature_snapshot(features(raw(spark, tables_dir), persist=False), path)
+    return scan(spark, path, version).drop("snapshot_id")
+
+
+def latest_features_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the feature table twice, then read back only the newest snapshot."""
+    from cartwheel.session import new_workspace
+    from cartwheel.sources.snapshots import latest_features_scan as scan
+    from cartwheel.sources.snapshots import save_feature_snapshot
+
+    path = new_workspace(spark, "features") + "/feature_snapshots"
+    feats = features(raw(spark, tables_dir))
+    save_feature_snapshot(feats, path)
+    save_feature_snapshot(feats, path)
+    return scan(spark, path)
+
+
+def run_checkpoint_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the newest run in batches of 1,000, stopping after one wave and resuming, then report the batches."""
+    from cartwheel.session import new_workspace
+    from cartwheel.sources.batches import BatchedRunWriter
+
+    r = raw(spark, tables_dir)
+    writer = BatchedRunWriter(spark, new_workspace(spark, "runs"))
+    run_id = writer.save(r.store_transactions, r.store_transaction_details, batches_per_wave=4, max_waves=1)
+    writer.save(r.store_transactions, r.store_transaction_details, batches_per_wave=4)
+    writer.save(r.store_transactions, r.store_transaction_details, batches_per_wave=4)
+    return writer.written_batches(run_id)
+
+
+def transactions_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every saved transaction row into an empty keyed table, twice, and return the table."""
+    from cartwheel.schemas import STORE_TRANSACTIONS
+    from cartwheel.session import new_workspace
+    from cartwheel.sources.merge import KeyedTable
+
+    table = KeyedTable(spark, new_workspace(spark, "merge") + "/transactions", STORE_TRANSACTIONS, "transaction_id")
+    rows = raw(spark, tables_dir).store_transactions
+    table.merge(rows)
+    table.merge(rows)
+    return table.read()
+
+
+def reference_lists_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the name lists and postal codes into lookup tables and return their entries."""
+    from cartwheel.session import new_workspace
+    from cartwheel.sources.reference_lists import import_reference_lists
+
+    r = raw(spark, tables_dir)
+    return import_reference_lists(
+        r.first_name_lines, r.last_name_lines, r.postal_codes, new_workspace(spark, "lookups")
+    )
