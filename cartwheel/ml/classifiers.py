@@ -14,6 +14,7 @@ import json
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import (
     LinearSVC,
     LogisticRegression,
@@ -23,12 +24,16 @@ from pyspark.ml.classification import (
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwheel.ml.matrix import index_label, label_index
 
 # Spark's deepest tree; "unlimited" depth maps to it.
 MAX_TREE_DEPTH = 30
 
+# One-against-rest models fitted at the same time.
+OVR_PARALLELISM = 6
+
 
 class FittedScaler:
     """Per-input mean and population standard deviation; a constant input maps to 0."""
@@ -166,7 +171,7 @@ class Logistic:
                 family="binomial", regParam=reg, elasticNetParam=0.0, standardization=False,
                 maxIter=self.max_iter, tol=self.tol,
             )
-            est = OneVsRest(classifier=base, labelCol="label_index")
+            est = OneVsRest(classifier=base, labelCol="label_index", parallelism=OVR_PARALLELISM)
         return _SparkModelFit(est.fit(data), levels, scaler)
 
 
@@ -175,7 +180,7 @@ class LinearSVM:
 
     name = "svm_linear"
 
-    def __init__(self, c: float, max_iter: int = 200, tol: float = 1e-4):
+    def __init__(self, c: float, max_iter: int = 50, tol: float = 1e-3):
         self.c = c
         self.max_iter = max_iter
         self.tol = tol
@@ -187,19 +192,21 @@ class LinearSVM:
         base = LinearSVC(
             regParam=1.0 / (self.c * max(n, 1)), standardization=False, maxIter=self.max_iter, tol=self.tol
         )
-        return OneVsRest(classifier=base, labelCol="label_index")
+        return OneVsRest(classifier=base, labelCol="label_index", parallelism=OVR_PARALLELISM)
 
     def fit(self, train: DataFrame, levels: list[str]) -> _SparkModelFit:
         scaler = fit_scaler(train)
-        data = _vectorised(scaler.transform(train), levels)
-        return _SparkModelFit(self._estimator(data.count()).fit(data), levels, scaler)
+        data = _vectorised(scaler.transform(train), levels).persist()
+        fitted = self._estimator(data.count()).fit(data)
+        data.unpersist()
+        return _SparkModelFit(fitted, levels, scaler)
 
 
 class FourierFeatures:
     """Random Fourier features approximating exp(-gamma |x - y|^2) (Rahimi and Recht, 2007).
 
     z(x) = sqrt(2 / D) cos(W x + b), with W ~ N(0, 2 gamma) and b ~ U(0, 2 pi);
-    the map is a column expression, so it runs inside Spark's generated code.
+    the map is an Arrow-batched pandas UDF doing one matrix product per batch.
     """
 
     def __init__(self, width: int, gamma: float, components: int = 256, seed: int = 42):
@@ -210,14 +217,15 @@ class FourierFeatures:
         self.scale = math.sqrt(2.0 / components)
 
     def transform(self, df: DataFrame, col: str = "x") -> DataFrame:
-        x = F.col(col)
-        comps = []
-        for wi, bi in zip(self.w, self.b):
-            dot = F.lit(float(bi))
-            for j, wij in enumerate(wi):
-                dot = dot + x[j] * F.lit(float(wij))
-            comps.append(F.cos(dot) * F.lit(self.scale))
-        return df.withColumn(col, F.array(*comps))
+        w, b, scale = self.w, self.b, self.scale
+
+        @F.pandas_udf(T.ArrayType(T.DoubleType()))
+        def fourier(x: pd.Series) -> pd.Series:
+            m = np.stack(x.to_numpy()) if len(x) else np.zeros((0, w.shape[1]))
+            z = scale * np.cos(m @ w.T + b)
+            return pd.Series(list(z))
+
+        return df.withColumn(col, fourier(F.col(col)))
 
 
 class RbfSVM(LinearSVM):
@@ -225,8 +233,8 @@ class RbfSVM(LinearSVM):
 
     name = "svm_rbf"
 
-    def __init__(self, c: float, components: int = 256, max_iter: int = 200, seed: int = 42):
-        super().__init__(c, max_iter, 1e-4)
+    def __init__(self, c: float, components: int = 128, max_iter: int = 50, seed: int = 42):
+        super().__init__(c, max_iter, 1e-3)
         self.components = components
         self.seed = seed
 
@@ -239,9 +247,11 @@ class RbfSVM(LinearSVM):
         width = len(scaler.mean)
         var = scaled.select(F.explode("x").alias("v")).agg(F.var_pop("v")).first()[0] or 1.0
         rff = FourierFeatures(width, 1.0 / (width * var), self.components, self.seed)
-        data = _vectorised(rff.transform(scaled), levels)
+        data = _vectorised(rff.transform(scaled), levels).persist()
         note = f"kernel approximated by {self.components} random Fourier features, gamma={rff.gamma:.6g}"
-        return _SparkModelFit(self._estimator(data.count()).fit(data), levels, scaler, pre=rff.transform, note=note)
+        fitted = self._estimator(data.count()).fit(data)
+        data.unpersist()
+        return _SparkModelFit(fitted, levels, scaler, pre=rff.transform, note=note)
 
 
 class NaiveBayesFit:

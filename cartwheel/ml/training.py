@@ -33,6 +33,11 @@ from cartwheel.operators.sampling import stratified_folds, stratified_split
 FOLDS = 5
 SEARCH_PARALLELISM = 8
 
+# Training rows per partition. Iterative solvers run one Spark job per
+# iteration, so small inputs are packed into few partitions to keep each
+# iteration to a handful of tasks, while large inputs stay spread out.
+ROWS_PER_PARTITION = 100_000
+
 
 def forest_grid() -> list:
     return [RandomForest(t, d) for t in (50, 100, 200) for d in (None, 5, 10, 20)]
@@ -70,11 +75,18 @@ def prepare(features: DataFrame) -> SplitData:
     rows = matrix.join(split, "customer_id")
     train = rows.where(~F.col("is_test")).drop("is_test")
     folds = stratified_folds(train.select("customer_id", "label"), folds=FOLDS).select("customer_id", "fold")
-    train = train.join(folds, "customer_id").persist(StorageLevel.MEMORY_AND_DISK)
-    test = rows.where(F.col("is_test")).drop("is_test").persist(StorageLevel.MEMORY_AND_DISK)
+    train = _sized(train.join(folds, "customer_id")).persist(StorageLevel.MEMORY_AND_DISK)
+    test = _sized(rows.where(F.col("is_test")).drop("is_test")).persist(StorageLevel.MEMORY_AND_DISK)
     return SplitData(train, test, label_levels(matrix))
 
 
+def _sized(df: DataFrame) -> DataFrame:
+    """``df`` in about one partition per :data:`ROWS_PER_PARTITION` rows."""
+    n = df.count()
+    parts = max(1, -(-n // ROWS_PER_PARTITION))
+    return df.coalesce(parts) if parts <= df.rdd.getNumPartitions() else df.repartition(parts)
+
+
 @dataclass
 class SearchResult:
     model: str
