@@ -294,3 +294,18 @@ def reference_lists_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     return import_reference_lists(
         r.first_name_lines, r.last_name_lines, r.postal_codes, new_workspace(spark, "lookups")
     )
+
+
+# ---------------------------------------------------------------- sketches
+
+
+def approx_spend_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cartwheel.operators import sketches
+
+    return sketches.approx_spend_quantiles(latest_run(raw(spark, tables_dir)))
+
+
+def approx_daily_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cartwheel.operators import sketches
+
+    return sketches.approx_daily_distinct_customers(latest_run(raw(spark, tables_dir)))
