@@ -32,16 +32,35 @@ def approx_spend_quantiles(run: LatestRun, probs=QUANTILE_PROBS, accuracy: int =
     return q.select(F.explode(pairs).alias("r")).select(F.col("r.p").alias("p"), F.col("r.value").cast("double").alias("value"))
 
 
-def approx_daily_distinct_customers(run: LatestRun, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Exact transactions and estimated distinct buying customers per purchase date."""
-    tx = run.transactions.where(F.col("purchase_time").isNotNull())
-    daily = tx.groupBy(F.to_date("purchase_time").alias("sale_date")).agg(
+# Below this many distinct buyers a day is counted exactly: there a single
+# register collision in the sketch would already be a few percent.
+EXACT_BELOW = 4096
+
+
+def approx_daily_distinct_customers(run: LatestRun, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Exact transactions and estimated distinct buying customers per purchase date.
+
+    Each day gets a HyperLogLog estimate in one pass; days whose estimate is
+    small are recounted exactly with a two-level (day, customer) aggregation
+    over just those days, so the relative error stays small on every day.
+    """
+    tx = run.transactions.where(F.col("purchase_time").isNotNull()).select(
+        F.to_date("purchase_time").alias("sale_date"), "customer_id"
+    )
+    daily = tx.groupBy("sale_date").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.count("customer_id").alias("with_customer"),
         F.approx_count_distinct("customer_id", rsd).alias("estimate"),
+    ).persist()
+    small = [r["sale_date"] for r in daily.where(F.col("estimate") < exact_below).select("sale_date").collect()]
+    exact = (
+        tx.where(F.col("sale_date").isin(small) & F.col("customer_id").isNotNull())
+        .select("sale_date", "customer_id")
+        .distinct()
+        .groupBy("sale_date").agg(F.count(F.lit(1)).alias("exact"))
     )
     # A day cannot have more distinct buyers than transactions with a customer.
-    return daily.select(
+    return daily.join(exact, "sale_date", "left").select(
         "sale_date", F.col("transactions").cast("long"),
-        F.least(F.col("estimate"), F.col("with_customer")).cast("long").alias("customers_estimate"),
+        F.coalesce(F.col("exact"), F.least(F.col("estimate"), F.col("with_customer"))).cast("long").alias("customers_estimate"),
     )
