@@ -297,3 +297,38 @@ def with_customers(select_sql: str) -> str:
 
 CANONICAL_CATEGORY_SQL = _sql_canonical_category
 PAD5_SQL = _sql_pad5
+
+
+def purchase_lines(run: LatestRun, catalog: DataFrame) -> DataFrame:
+    """One row per distinct item line bought, with its buyer, catalogue attributes and occurrences.
+
+    This is the transactions-lines-catalogue join the item features aggregate;
+    lines of null customers or of products outside the catalogue are left out.
+    """
+    cat = broadcast_if_small(canonical_catalog(catalog).select("product_id", "category", "price", "on_sale", "on_display"))
+    tx = run.transactions.where(F.col("customer_id").isNotNull()).select("transaction_id", "customer_id")
+    return (
+        run.known_lines.join(tx, "transaction_id")
+        .join(cat, "product_id")
+        .select(
+            "transaction_id", "customer_id", "product_id", "product_price", "category", "price", "on_sale",
+            "on_display", F.col("occurrences").cast("long"),
+        )
+    )
+
+
+PURCHASE_LINES_SQL = with_features(
+    f"""
+SELECT l.transaction_id, t.customer_id, l.product_id, l.product_price, c.category, c.price, c.on_sale,
+       c.on_display, CAST(l.occurrences AS BIGINT) AS occurrences
+FROM run_lines l JOIN run_tx t ON l.transaction_id = t.transaction_id
+JOIN catalog c ON l.product_id = c.product_id
+WHERE t.customer_id IS NOT NULL AND l.copies IS NOT NULL
+"""
+)
+
+CUSTOMER_STATE_LOOKUP_SQL = with_customers(
+    """
+SELECT customer_id, first_name, last_name, age, gender, buyer_habit, buyer_spending, zip, state_name FROM customers
+"""
+)

@@ -309,3 +309,32 @@ def approx_daily_distinct_customers(spark: SparkSession, tables_dir: str) -> Dat
     from cartwheel.operators import sketches
 
     return sketches.approx_daily_distinct_customers(latest_run(raw(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- joins and exchange files
+
+
+def purchase_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cartwheel.operators.features import purchase_lines as lines
+
+    r = raw(spark, tables_dir)
+    return lines(latest_run(r), r.product_catalog)
+
+
+def customer_state_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shoppers once each with the padded zip and its state (null when no postal code matches)."""
+    from cartwheel.operators.features import customers_with_state
+
+    r = raw(spark, tables_dir)
+    return customers_with_state(r.shoppers, r.postal_codes)
+
+
+def csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the customer table as headed CSV and read it back with its schema, keeping leading zeros."""
+    from cartwheel.session import new_workspace
+    from cartwheel.sources.csv import csv_scan, csv_sink
+    from cartwheel.sources.store import CUSTOMERS
+
+    path = new_workspace(spark, "csv") + "/customers"
+    csv_sink(customer_state_lookup(spark, tables_dir), path)
+    return csv_scan(spark, path, CUSTOMERS)

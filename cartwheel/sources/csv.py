@@ -8,12 +8,19 @@ from pyspark.sql import types as T
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read headed CSV; with a schema nothing is inferred, so codes such as '00501' keep their zeros."""
-    reader = spark.read.option("header", True).option("escape", '"')
+    reader = (
+        spark.read.option("header", True).option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    )
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Write headed CSV into ``path``, a folder that must not exist yet."""
-    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    """Write headed CSV into ``path``, a folder that must not exist yet; text is written untrimmed."""
+    (
+        df.write.mode("errorifexists").option("header", True).option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )

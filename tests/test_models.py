@@ -159,3 +159,18 @@ def _tx_schema():
     from cartwheel.schemas import STORE_TRANSACTIONS
 
     return STORE_TRANSACTIONS
+
+
+def test_cell_probing_finds_most_true_neighbours(spark):
+    from cartwheel.ml.approximate import approximate_neighbours
+    from cartwheel.ml.neighbours import nearest_neighbours
+
+    rng = np.random.default_rng(11)
+    pts = np.concatenate([rng.normal(c, 1.0, size=(150, 3)) for c in (0.0, 5.0, 10.0)])
+    ref = spark.createDataFrame(
+        [(0, i, "a", [float(v) for v in p]) for i, p in enumerate(pts[:400])], "part long, tid long, label string, x array<double>"
+    )
+    q = spark.createDataFrame([(i, [float(v) for v in p]) for i, p in enumerate(pts[400:])], "qid long, x array<double>")
+    exact = {(r["qid"], r["tid"]) for r in nearest_neighbours(q.withColumn("part", F.lit(0).cast("long")), ref, 5).collect()}
+    approx = {(r["qid"], r["tid"]) for r in approximate_neighbours(q, ref, 5).collect()}
+    assert len(exact & approx) / len(exact) >= 0.9
