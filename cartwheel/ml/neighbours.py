@@ -31,7 +31,7 @@ def _top_k_kernel(k: int):
     def kernel(key, q: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
         cols = {"part": [], "qid": [], "tid": [], "label": [], "dist": []}
         if q.empty or t.empty:
-            return pd.DataFrame(cols)
+            return _typed(cols)
         qx = np.stack(q["x"].to_numpy()).astype(float)
         tx = np.stack(t["x"].to_numpy()).astype(float)
         tid = t["tid"].to_numpy()
@@ -56,11 +56,23 @@ def _top_k_kernel(k: int):
                 cols["tid"].extend(tid[order].tolist())
                 cols["label"].extend(lab[order].tolist())
                 cols["dist"].extend(np.sqrt(row[order]).tolist())
-        return pd.DataFrame(cols)
+        return _typed(cols)
 
     return kernel
 
 
+def _typed(cols: dict) -> pd.DataFrame:
+    return pd.DataFrame(
+        {
+            "part": pd.Series(cols["part"], dtype="int64"),
+            "qid": pd.Series(cols["qid"], dtype="int64"),
+            "tid": pd.Series(cols["tid"], dtype="int64"),
+            "label": pd.Series(cols["label"], dtype="object"),
+            "dist": pd.Series(cols["dist"], dtype="float64"),
+        }
+    )
+
+
 def _blocks(n: int, block_rows: int) -> int:
     return max(1, math.ceil(n / block_rows))
 
