@@ -103,8 +103,20 @@ def _fold_accuracy(candidate, data: SplitData, fold: int) -> float:
     return accuracy(candidate.fit(fit_rows, data.levels).predict(held))
 
 
-def grid_search(candidates: list, data: SplitData, parallelism: int = SEARCH_PARALLELISM) -> SearchResult:
+def search_parallelism(spark: SparkSession) -> int:
+    """Concurrent fits: :data:`SEARCH_PARALLELISM`, fewer when the driver has under 8 GB of heap."""
+    text = spark.conf.get("spark.driver.memory", "1g").strip().lower()
+    units = {"k": 1 / 2**20, "m": 1 / 1024, "g": 1.0, "t": 1024.0}
+    try:
+        gb = float(text[:-1]) * units[text[-1]] if text[-1] in units else float(text) / 2**30
+    except ValueError:
+        gb = 1.0
+    return max(1, min(SEARCH_PARALLELISM, int(gb)))
+
+
+def grid_search(candidates: list, data: SplitData, parallelism: int | None = None) -> SearchResult:
     """Tune over ``candidates`` by mean fold accuracy, refit the best on all training rows, score the test rows."""
+    parallelism = parallelism or search_parallelism(data.train.sparkSession)
     jobs = [(i, f) for i in range(len(candidates)) for f in range(FOLDS)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         scores = list(pool.map(lambda job: _fold_accuracy(candidates[job[0]], data, job[1]), jobs))
