@@ -143,7 +143,7 @@ def budget_selection(shoppers: DataFrame, catalog: DataFrame, run: LatestRun, bu
     )
 
 
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect).
 BASKET_TOTALS_SQL = (
     "WITH "
     + LATEST_RUN_CTES_SQL

@@ -23,7 +23,7 @@ def unpromoted_products(catalog: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect).
 PROMOTED_PRODUCTS_SQL = """
 SELECT product_id, category, price, on_sale, on_display FROM product_catalog
 WHERE coalesce(on_sale, false) OR coalesce(on_display, false)

@@ -197,7 +197,7 @@ def _sql_pad5(expr: str) -> str:
     return f"CASE WHEN length(trim({expr})) < 5 THEN lpad(trim({expr}), 5, '0') ELSE trim({expr}) END"
 
 
-# Reference SQL (DuckDB dialect): deduplicated customers with padded zip and state.
+# Equivalent SQL (DuckDB dialect): deduplicated customers with padded zip and state.
 CUSTOMERS_CTE_SQL = f"""
 shopper_rows AS (
   SELECT customer_id, any_value(first_name) AS first_name, any_value(last_name) AS last_name,
@@ -226,7 +226,7 @@ _GENDER_SQL = ",\n       ".join(
 )
 _OUTPUT_NOT_NULL_SQL = " AND ".join(f"{c} IS NOT NULL" for c in FEATURE_COLUMNS)
 
-# Reference SQL (DuckDB dialect) for the feature table, as a CTE named features;
+# Equivalent SQL (DuckDB dialect) for the feature table, as a CTE named features;
 # it needs the latest-run CTEs before it.
 FEATURES_CTE_SQL = (
     CUSTOMERS_CTE_SQL
@@ -286,12 +286,12 @@ CUSTOMER_FEATURES_SQL = "WITH " + LATEST_RUN_CTES_SQL + "," + FEATURES_CTE_SQL +
 
 
 def with_features(select_sql: str) -> str:
-    """Reference SQL (DuckDB dialect) of a query over the feature table CTE ``features``."""
+    """Equivalent SQL (DuckDB dialect) of a query over the feature table CTE ``features``."""
     return "WITH " + LATEST_RUN_CTES_SQL + "," + FEATURES_CTE_SQL + select_sql
 
 
 def with_customers(select_sql: str) -> str:
-    """Reference SQL over the latest-run CTEs plus ``shopper_rows``, ``zips`` and ``customers``."""
+    """Equivalent SQL over the latest-run CTEs plus ``shopper_rows``, ``zips`` and ``customers``."""
     return "WITH " + LATEST_RUN_CTES_SQL + "," + CUSTOMERS_CTE_SQL + select_sql
 
 

@@ -73,7 +73,7 @@ FROM counts
     )
 
 
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect).
 CATEGORY_RANKING_SQL = _category_ranking_sql()
 
 PAYMENT_RANKING_SQL = (

@@ -412,7 +412,7 @@ def first_purchase_deviation(run: LatestRun) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB dialect)
 
 
 CATEGORY_COUNTS_SQL = f"""

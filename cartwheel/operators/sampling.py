@@ -172,7 +172,7 @@ def bootstrap_segment_spend(
     return seg.join(interval, "segment").select("segment", "mean_spent", "lower", "upper")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB dialect)
 
 
 def key_uniform_sql(text_expr: str) -> str:

@@ -39,7 +39,7 @@ class KeyedTable:
         return self.current()
 
 
-# Reference SQL (DuckDB dialect): the transaction table after merging every saved row.
+# Equivalent SQL (DuckDB dialect): the transaction table after merging every saved row.
 TRANSACTIONS_MERGE_SQL = """
 SELECT transaction_id, any_value(run_id) AS run_id, any_value(customer_id) AS customer_id,
        any_value(purchase_time) AS purchase_time, any_value(total_price) AS total_price,

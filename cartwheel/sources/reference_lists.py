@@ -71,7 +71,7 @@ def import_reference_lists(first_lines: DataFrame, last_lines: DataFrame, postal
     return out
 
 
-# Reference SQL (DuckDB dialect). The strings are the byte-order mark, the
+# Equivalent SQL (DuckDB dialect). The strings are the byte-order mark, the
 # misread no-break space (A with circumflex, then NBSP) and the no-break space.
 REFERENCE_LISTS_SQL = """
 WITH f AS (

@@ -133,7 +133,7 @@ def latest_run_scan(transactions: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the latest complete run, as common table
+# Equivalent SQL (DuckDB dialect) for the latest complete run, as common table
 # expressions: latest(run_id), run_tx (one row per transaction with copies) and
 # run_lines (distinct lines with occurrences divided by copies, rounded up).
 LATEST_RUN_CTES_SQL = """

@@ -300,7 +300,7 @@ def stream_sources(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Dat
     return tx, lines, catalog
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB dialect)
 
 _RUN3_TX_SQL = """
 WITH tx AS (
