@@ -204,3 +204,23 @@ def test_feature_plan_has_no_python_or_cartesian(spark, sf001):
     plan = jobs.customer_feature_table(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_store_load_registers_views_and_snapshots_keep_versions(spark, sf0001, tmp_path):
+    from cartwheel.plans import jobs
+    from cartwheel.sources.raw import RawTables
+    from cartwheel.sources.snapshots import latest_features_scan, save_feature_snapshot
+    from cartwheel.sources.store import store_load
+
+    counts = {r["table_name"]: r["row_count"] for r in store_load(RawTables(spark, sf0001), str(tmp_path / "store")).collect()}
+    assert counts["transactions"] == spark.sql("SELECT count(*) FROM transactions").first()[0]
+    assert spark.sql("SELECT count(*) FROM transactions GROUP BY transaction_id HAVING count(*) > 1").count() == 0
+    feats = jobs.customer_feature_table(spark, sf0001)
+    path = str(tmp_path / "snapshots")
+    first = save_feature_snapshot(feats, path)
+    second = save_feature_snapshot(feats.limit(5), path)
+    assert first < second
+    assert {r["snapshot_id"] for r in latest_features_scan(spark, path).collect()} == {second}
+    assert latest_features_scan(spark, path, first).count() == feats.count()
+    with pytest.raises(ValueError):
+        latest_features_scan(spark, path, "unknown")
