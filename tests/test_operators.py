@@ -224,3 +224,40 @@ def test_store_load_registers_views_and_snapshots_keep_versions(spark, sf0001, t
     assert latest_features_scan(spark, path, first).count() == feats.count()
     with pytest.raises(ValueError):
         latest_features_scan(spark, path, "unknown")
+
+
+def test_budget_selection_matches_brute_force(spark, sf0001):
+    from cartwheel.plans import jobs
+    from cartwheel.sources.runs import LATEST_RUN_CTES_SQL
+    from tests.conftest import duck
+
+    con = duck(sf0001)
+    cands = con.sql(
+        "WITH " + LATEST_RUN_CTES_SQL + """
+        , people AS (SELECT customer_id, any_value(buyer_spending) AS tier FROM shoppers
+                     WHERE customer_id IS NOT NULL GROUP BY 1)
+        SELECT t.customer_id, l.product_id, sum(l.occurrences) AS items, any_value(c.price) AS price, any_value(p.tier)
+        FROM run_lines l JOIN run_tx t ON l.transaction_id = t.transaction_id
+        JOIN product_catalog c ON l.product_id = c.product_id
+        JOIN people p ON p.customer_id = t.customer_id
+        WHERE l.copies IS NOT NULL AND c.price IS NOT NULL AND p.tier IS NOT NULL
+        GROUP BY 1, 2"""
+    ).fetchall()
+    budgets = {"heavy": 15000, "moderate": 10000, "light": 5000}
+    per: dict = {}
+    for cust, prod, items, price, tier in cands:
+        if tier in budgets:
+            per.setdefault(cust, (budgets[tier], []))[1].append((-items, prod, round(price * 100), price))
+    want = set()
+    for cust, (left, items) in per.items():
+        order = 0
+        for _, prod, cents, price in sorted(items):
+            if cents <= left:
+                left -= cents
+                order += 1
+                want.add((cust, order, prod, round(left / 100.0, 2)))
+    got = {
+        (r["customer_id"], r["pick_order"], r["product_id"], round(r["remaining"], 2))
+        for r in jobs.budget_selection(spark, sf0001).collect()
+    }
+    assert got == want
