@@ -174,3 +174,24 @@ def test_cell_probing_finds_most_true_neighbours(spark):
     exact = {(r["qid"], r["tid"]) for r in nearest_neighbours(q.withColumn("part", F.lit(0).cast("long")), ref, 5).collect()}
     approx = {(r["qid"], r["tid"]) for r in approximate_neighbours(q, ref, 5).collect()}
     assert len(exact & approx) / len(exact) >= 0.9
+
+
+def test_naive_bayes_job_beats_majority_on_store_data(spark, sf001):
+    from cartwheel.plans import segments
+
+    preds = segments.gaussian_naive_bayes(spark, sf001)
+    assert accuracy(preds) > majority_share(preds)
+
+
+def test_kmeans_job_law_on_store_data(spark, sf001):
+    from cartwheel.plans import jobs
+
+    feats = jobs.features(jobs.raw(spark, sf001))
+    assignment, _ = clustering.kmeans_segments(feats, restarts=2)
+    got = {r["customer_id"]: r["cluster"] for r in assignment.collect()}
+    assert 1 <= len(set(got.values())) <= 6 and set(got.values()) == set(range(len(set(got.values()))))
+    vec = {r["customer_id"]: np.array(r["x"]) for r in clustering.behaviour_vectors(feats).select("customer_id", "x").collect()}
+    centres = {c: np.mean([vec[i] for i, cl in got.items() if cl == c], axis=0) for c in set(got.values())}
+    for i, cl in got.items():
+        d = {c: ((vec[i] - m) ** 2).sum() for c, m in centres.items()}
+        assert d[cl] <= min(d.values()) + 1e-9
