@@ -332,3 +332,47 @@ CUSTOMER_STATE_LOOKUP_SQL = with_customers(
 SELECT customer_id, first_name, last_name, age, gender, buyer_habit, buyer_spending, zip, state_name FROM customers
 """
 )
+
+
+def purchase_frequency(run: LatestRun, catalog: DataFrame) -> DataFrame:
+    """Transactions per buying customer (known or not) of the run."""
+    return customer_purchase_blocks(run, catalog).select("customer_id", F.col("purchase_count").cast("long"))
+
+
+def category_mix(run: LatestRun, catalog: DataFrame) -> DataFrame:
+    """Items per customer in each canonical category, zero-filled, with the item total; buyers with items only."""
+    blocks = customer_purchase_blocks(run, catalog).where(F.col("products_purchased").isNotNull())
+    return blocks.select("customer_id", *[F.col(c).cast("long") for c in CATEGORY_COLUMNS + ["products_purchased"]])
+
+
+def payment_mix(run: LatestRun, catalog: DataFrame) -> DataFrame:
+    """Transactions per customer and normalised payment method, zero-filled, with the transaction total."""
+    return customer_purchase_blocks(run, catalog).select(
+        "customer_id", *[F.col(c).cast("long") for c in PAYMENT_COLUMNS + ["payment_count"]]
+    )
+
+
+def promotion_mix(run: LatestRun, catalog: DataFrame) -> DataFrame:
+    """Items per customer in the four catalogue promotion cells; buyers with items only."""
+    blocks = customer_purchase_blocks(run, catalog).where(F.col("products_purchased").isNotNull())
+    return blocks.select("customer_id", *[F.col(c).cast("long") for c in PROMOTION_COLUMNS])
+
+
+def _block_sql(select_sql: str) -> str:
+    return with_features(select_sql)
+
+
+PURCHASE_FREQUENCY_SQL = _block_sql("SELECT customer_id, CAST(purchase_count AS BIGINT) AS purchase_count FROM tx_block\n")
+CATEGORY_MIX_SQL = _block_sql(
+    "SELECT customer_id, "
+    + ", ".join(f"CAST({c} AS BIGINT) AS {c}" for c in CATEGORY_COLUMNS + ["products_purchased"])
+    + " FROM item_block\n"
+)
+PAYMENT_MIX_SQL = _block_sql(
+    "SELECT customer_id, "
+    + ", ".join(f"CAST({c} AS BIGINT) AS {c}" for c in PAYMENT_COLUMNS + ["payment_count"])
+    + " FROM tx_block\n"
+)
+PROMOTION_MIX_SQL = _block_sql(
+    "SELECT customer_id, " + ", ".join(f"CAST({c} AS BIGINT) AS {c}" for c in PROMOTION_COLUMNS) + " FROM item_block\n"
+)

@@ -338,3 +338,29 @@ def csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_workspace(spark, "csv") + "/customers"
     csv_sink(customer_state_lookup(spark, tables_dir), path)
     return csv_scan(spark, path, CUSTOMERS)
+
+
+# ---------------------------------------------------------------- feature blocks
+
+
+def _block(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    from cartwheel.operators import features as feature_blocks
+
+    r = raw(spark, tables_dir)
+    return getattr(feature_blocks, name)(latest_run(r), r.product_catalog)
+
+
+def purchase_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _block(spark, tables_dir, "purchase_frequency")
+
+
+def category_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _block(spark, tables_dir, "category_mix")
+
+
+def payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _block(spark, tables_dir, "payment_mix")
+
+
+def promotion_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _block(spark, tables_dir, "promotion_mix")
