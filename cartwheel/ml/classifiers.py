@@ -81,6 +81,12 @@ def _vectorised(df: DataFrame, levels: list[str]) -> DataFrame:
     return df.withColumn("features", array_to_vector("x")).withColumn("label_index", label_index(levels))
 
 
+def present_levels(train: DataFrame, levels: list[str]) -> list[str]:
+    """The levels that occur in ``train``; a fold may lack one, and no machine can be fitted for it."""
+    found = {r["label"] for r in train.select("label").distinct().collect()}
+    return [level for level in levels if level in found]
+
+
 class _SparkModelFit:
     """A fitted MLlib model behind the common interface."""
 
@@ -180,7 +186,7 @@ class LinearSVM:
 
     name = "svm_linear"
 
-    def __init__(self, c: float, max_iter: int = 50, tol: float = 1e-3):
+    def __init__(self, c: float, max_iter: int = 10_000, tol: float = 1e-3):
         self.c = c
         self.max_iter = max_iter
         self.tol = tol
@@ -195,6 +201,7 @@ class LinearSVM:
         return OneVsRest(classifier=base, labelCol="label_index", parallelism=OVR_PARALLELISM)
 
     def fit(self, train: DataFrame, levels: list[str]) -> _SparkModelFit:
+        levels = present_levels(train, levels)
         scaler = fit_scaler(train)
         data = _vectorised(scaler.transform(train), levels).persist()
         fitted = self._estimator(data.count()).fit(data)
@@ -233,7 +240,7 @@ class RbfSVM(LinearSVM):
 
     name = "svm_rbf"
 
-    def __init__(self, c: float, components: int = 128, max_iter: int = 50, seed: int = 42):
+    def __init__(self, c: float, components: int = 128, max_iter: int = 10_000, seed: int = 42):
         super().__init__(c, max_iter, 1e-3)
         self.components = components
         self.seed = seed
@@ -242,6 +249,7 @@ class RbfSVM(LinearSVM):
         return json.dumps({"C": self.c, "kernel": "rbf", "approximation": f"random Fourier features, D={self.components}"})
 
     def fit(self, train: DataFrame, levels: list[str]) -> _SparkModelFit:
+        levels = present_levels(train, levels)
         scaler = fit_scaler(train)
         scaled = scaler.transform(train)
         width = len(scaler.mean)

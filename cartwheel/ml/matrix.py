@@ -29,10 +29,14 @@ def input_array(cols: list[str] = INPUT_COLUMNS) -> Column:
 
 
 def feature_matrix(features: DataFrame, cols: list[str] = INPUT_COLUMNS) -> DataFrame:
-    """``customer_id, label, x (array<double>), features (vector)`` for every feature row."""
+    """``customer_id, label, x (array<double>), features (vector)`` for every feature row.
+
+    A row with a missing input is an error: models can't use it, and dropping it would skew them.
+    """
+    message = F.concat(F.lit("missing model input for customer "), F.coalesce(F.col("customer_id").cast("string"), F.lit("null")))
     return (
         features.select("customer_id", F.col(LABEL_COLUMN).alias("label"), input_array(cols).alias("x"))
-        .where(~F.exists("x", lambda v: v.isNull()))
+        .withColumn("x", F.when(F.exists("x", lambda v: v.isNull()), F.raise_error(message)).otherwise(F.col("x")))
         .withColumn("features", array_to_vector("x"))
     )
 

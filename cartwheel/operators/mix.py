@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.codes import normalized_payment
 from cartwheel.operators.features import canonical_catalog
-from cartwheel.schemas import CATEGORIES
 from cartwheel.session import broadcast_if_small
 from cartwheel.sources.runs import LATEST_RUN_CTES_SQL, LatestRun
 
 
 def category_ranking(run: LatestRun, catalog: DataFrame) -> DataFrame:
-    """Items per customer and canonical category, ranked from most to fewest, ties by name."""
+    """Items per customer and category, ranked from most to fewest, ties by name.
+
+    Categories outside the canonical ones count under their trimmed name.
+    """
     cat = broadcast_if_small(
         canonical_catalog(catalog)
-        .where(F.col("category").isin(CATEGORIES))
+        .where(F.col("category").isNotNull())
         .select("product_id", "category")
     )
     tx = run.transactions.where(F.col("customer_id").isNotNull()).select("transaction_id", "customer_id")
@@ -54,7 +56,6 @@ def payment_ranking(run: LatestRun) -> DataFrame:
 def _category_ranking_sql() -> str:
     from cartwheel.operators.features import CANONICAL_CATEGORY_SQL, with_customers
 
-    names = ", ".join(f"'{c}'" for c in CATEGORIES)
     return with_customers(
         f"""
 , cat AS (SELECT product_id, {CANONICAL_CATEGORY_SQL("category")} AS category FROM product_catalog),
@@ -62,7 +63,7 @@ counts AS (
   SELECT t.customer_id, c.category, CAST(sum(l.occurrences) AS BIGINT) AS category_count
   FROM run_lines l JOIN run_tx t ON l.transaction_id = t.transaction_id
   JOIN cat c ON l.product_id = c.product_id
-  WHERE t.customer_id IS NOT NULL AND c.category IN ({names})
+  WHERE t.customer_id IS NOT NULL AND c.category IS NOT NULL
   GROUP BY t.customer_id, c.category
 )
 SELECT customer_id, category, category_count,

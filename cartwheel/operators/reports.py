@@ -216,9 +216,9 @@ def feature_correlation(features: DataFrame, cols: list[str] = CORRELATION_FEATU
     )
     long = stats.selectExpr(f"stack({len(pairs)}, {stacked}) AS (feature_a, feature_b, cov, sd_a, sd_b)")
     corr = F.when((F.col("sd_a") == 0) | (F.col("sd_b") == 0), F.lit(None)).otherwise(
-        F.col("cov") / (F.col("sd_a") * F.col("sd_b"))
+        F.least(F.greatest(F.col("cov") / (F.col("sd_a") * F.col("sd_b")), F.lit(-1.0)), F.lit(1.0))
     )
-    return long.select("feature_a", "feature_b", F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0)).alias("correlation"))
+    return long.select("feature_a", "feature_b", corr.alias("correlation"))
 
 
 # ---------------------------------------------------------------- transaction reports

@@ -2,8 +2,8 @@
 
 Quantiles come from Spark's Greenwald-Khanna summary (``percentile_approx``),
 whose rank error is at most ``1 / accuracy`` of the row count; distinct
-counts come from HyperLogLog++ (``approx_count_distinct``) with a chosen
-relative standard deviation. Both merge partial sketches map-side, so hot
+counts come from HyperLogLog sketches (``hll_sketch_agg``) of a chosen
+precision. Both merge partial sketches map-side, so hot
 days or amounts never concentrate rows in one task.
 """
 
@@ -19,8 +19,8 @@ QUANTILE_PROBS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 # Rank error bound 1 / QUANTILE_ACCURACY, well inside a half percent.
 QUANTILE_ACCURACY = 10_000
 
-# Relative standard deviation of the distinct-count sketch; 5% is more than four of them.
-DISTINCT_RSD = 0.01
+# The sketch keeps 2**14 registers: counts are off by less than one percent, small ones hardly at all.
+DISTINCT_PRECISION = 14
 
 
 def approx_spend_quantiles(run: LatestRun, probs=QUANTILE_PROBS, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -32,35 +32,13 @@ def approx_spend_quantiles(run: LatestRun, probs=QUANTILE_PROBS, accuracy: int =
     return q.select(F.explode(pairs).alias("r")).select(F.col("r.p").alias("p"), F.col("r.value").cast("double").alias("value"))
 
 
-# Below this many distinct buyers a day is counted exactly: there a single
-# register collision in the sketch would already be a few percent.
-EXACT_BELOW = 4096
-
-
-def approx_daily_distinct_customers(run: LatestRun, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Exact transactions and estimated distinct buying customers per purchase date.
-
-    Each day gets a HyperLogLog estimate in one pass; days whose estimate is
-    small are recounted exactly with a two-level (day, customer) aggregation
-    over just those days, so the relative error stays small on every day.
-    """
-    tx = run.transactions.where(F.col("purchase_time").isNotNull()).select(
-        F.to_date("purchase_time").alias("sale_date"), "customer_id"
-    )
-    daily = tx.groupBy("sale_date").agg(
-        F.count(F.lit(1)).alias("transactions"),
-        F.count("customer_id").alias("with_customer"),
-        F.approx_count_distinct("customer_id", rsd).alias("estimate"),
-    ).persist()
-    small = [r["sale_date"] for r in daily.where(F.col("estimate") < exact_below).select("sale_date").collect()]
-    exact = (
-        tx.where(F.col("sale_date").isin(small) & F.col("customer_id").isNotNull())
-        .select("sale_date", "customer_id")
-        .distinct()
-        .groupBy("sale_date").agg(F.count(F.lit(1)).alias("exact"))
-    )
-    # A day cannot have more distinct buyers than transactions with a customer.
-    return daily.join(exact, "sale_date", "left").select(
-        "sale_date", F.col("transactions").cast("long"),
-        F.coalesce(F.col("exact"), F.least(F.col("estimate"), F.col("with_customer"))).cast("long").alias("customers_estimate"),
+def approx_daily_distinct_customers(run: LatestRun, precision: int = DISTINCT_PRECISION) -> DataFrame:
+    """Exact transactions and estimated distinct buying customers per purchase date."""
+    return (
+        run.transactions.where(F.col("purchase_time").isNotNull())
+        .groupBy(F.to_date("purchase_time").alias("sale_date"))
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("transactions"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", precision)), F.lit(0)).cast("long").alias("customers_estimate"),
+        )
     )

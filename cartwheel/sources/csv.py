@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# Stands for null, so that empty text stays empty text.
+NULL = "\\N"
+
+
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read headed CSV; with a schema nothing is inferred, so codes such as '00501' keep their zeros."""
     reader = (
         spark.read.option("header", True).option("escape", '"')
+        .option("multiLine", True).option("nullValue", NULL).option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     )
     if schema is not None:
@@ -20,7 +25,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
 def csv_sink(df: DataFrame, path: str) -> None:
     """Write headed CSV into ``path``, a folder that must not exist yet; text is written untrimmed."""
     (
-        df.write.mode("errorifexists").option("header", True).option("escape", '"')
+        df.write.mode("errorifexists").option("header", True).option("escape", '"').option("nullValue", NULL)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )

@@ -72,7 +72,8 @@ class VersionedTable:
         (
             df.select(*cols)
             .withColumn(self.version_col, F.lit(v))
-            .write.mode("append")
+            .write.mode("overwrite")  # of this version only: rows of a write that stopped before its commit go
+            .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.version_col)
             .parquet(self.path)
         )

@@ -25,11 +25,19 @@ LATENESS = "5 days"
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files of table ``name`` in ``tables_dir`` as a stream, in arrival (file) order."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Table ``name`` of ``tables_dir`` as a stream, in arrival (file) order.
+
+    The table may be a folder of part files or a single file, which Spark only streams through its folder.
+    """
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(tables_dir)
+    table = f"{tables_dir}/{name}.parquet"
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def _run(query_builder, checkpoint: str):
