@@ -13,9 +13,9 @@ from cartwheel.llm.components import connected_components
 from cartwheel.llm.storage import read_table, saved
 from cartwheel.llm.words import mix
 
-TABLES = 24
+TABLES = 20
 PARTS = 2  # lattice points in a key; each stands for eight projected dimensions
-SCALE = 1.3  # lattice units for a unit vector; larger cells find more pairs and more false ones
+SCALE = 0.55  # lattice units per projected dimension; at 0.93 a pair shares a table with probability 0.25
 
 
 def lattice_points(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
