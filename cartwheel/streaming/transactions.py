@@ -35,7 +35,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: T.Stru
     table = f"{tables_dir}/{name}.parquet"
     path = spark._jvm.org.apache.hadoop.fs.Path(table)
     files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.getFileStatus(path).isDirectory():
+    if files.exists(path) and files.getFileStatus(path).isDirectory():
         return reader.parquet(table)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
