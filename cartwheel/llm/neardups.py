@@ -17,6 +17,8 @@ from cartwheel.llm.words import blocks, mix, span_hash, windows, word_hashes, wo
 
 SHINGLE = 5  # words
 BANDS, ROWS = 32, 6  # a pair of similarity 0.8 shares a band with probability 0.9999
+BLOCK_MEMBERS, BLOCK_BYTES = 256, 1 << 20  # of a large band's documents that one block compares, on average
+CHUNK = 8192  # shingles compared at a time
 
 
 def dart_signatures(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray, sets: int, length: int) -> np.ndarray:
@@ -106,12 +108,66 @@ def jaccard(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out, pa.float64())
 
 
-def _measured(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """``pairs`` of ids ``a`` and ``b`` with their exact similarity."""
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = saved(docs.join(ids, "id").select("id", shingle_set("text").alias("set")), "shingle-sets")
-    one, other = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
-    return saved(pairs.join(one, "a").join(other, "b").select("a", "b", jaccard("set_a", "set_b").alias("similarity")), "similarities")
+def common_counts(sets: list[np.ndarray], rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """How many values each set of ``rows`` shares with each of ``columns`` (indices into ``sets``)."""
+    values, place = np.unique(np.concatenate(sets), return_inverse=True)
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    order = np.argsort(place)
+    cuts = np.append(np.arange(0, len(values), CHUNK), len(values))
+    common = np.zeros((len(rows), len(columns)))
+    for start, end, some in zip(cuts, cuts[1:], np.split(order, np.searchsorted(place[order], cuts[1:-1]))):
+        holds = np.zeros((len(sets), end - start), np.float32)
+        holds[owner[some], place[some] - start] = 1
+        common += holds[rows] @ holds[columns].T
+    return common
+
+
+def _block_links(id_field: StructField, threshold: float) -> tuple[object, StructType]:
+    """Compares a block's outsiders with its members; gives each outsider's link to every other component that it has one to."""
+    schema = StructType([StructField("a", id_field.dataType), StructField("b", id_field.dataType)])
+
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        sets = [np.frombuffer(x.as_buffer(), np.uint32) for x in block["set"]]
+        size = np.array([len(x) for x in sets])
+        component = block["component"].combine_chunks().dictionary_encode().indices.to_numpy()
+        outsider = block["outsider"].to_numpy()
+        x, y = np.flatnonzero(outsider), np.flatnonzero(~outsider)
+        common = common_counts(sets, x, y)
+        similar = common / np.maximum(1, size[x][:, None] + size[y] - common) >= threshold
+        i, j = np.nonzero(similar & (component[x][:, None] != component[y]))
+        _, one = np.unique(i * len(sets) + component[y[j]], return_index=True)
+        return pa.table([block["id"].take(pa.array(x[i[one]])), block["id"].take(pa.array(y[j[one]]))], schema.names)
+
+    return compare, schema
+
+
+def _remaining_links(placed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links between different components among the members of a band.
+
+    ``placed`` has ``band``, ``id`` and ``component``. The members outside a
+    band's largest component are compared with all of its members, in blocks
+    of bounded size; only links leave a block. Bands of two are left out:
+    their members have been compared.
+    """
+    sized = placed.join(sets.select("id", "bytes"), "id")
+    load = F.greatest(F.count(F.lit(1)) / BLOCK_MEMBERS, F.sum("bytes") / BLOCK_BYTES)
+    parts = sized.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"), load.alias("load"))
+    largest = F.max(F.struct("n", "component", "load"))
+    bands = parts.groupBy("band").agg(largest.alias("main"), F.sum("n").alias("n"), F.sum("load").alias("load"), F.count(F.lit(1)).alias("parts"))
+    bands = bands.where("parts > 1 and n > 2").select(
+        "band",
+        F.col("main.component").alias("main"),
+        F.ceil("load").cast("int").alias("columns"),
+        F.ceil(F.greatest(F.col("load") - F.col("main.load"), F.lit(1e-9))).cast("int").alias("rows"),
+    )
+    open_members = saved(placed.join(bands, "band"), "open-members")
+    spread = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
+    outsiders = open_members.where("component <> main").select("band", own("rows").alias("row"), spread("columns").alias("column"), "id", "component", F.lit(True).alias("outsider"))
+    members = open_members.select("band", spread("rows").alias("row"), own("columns").alias("column"), "id", "component", F.lit(False).alias("outsider"))
+    compare, schema = _block_links(placed.schema["id"], threshold)
+    return outsiders.union(members).join(sets.select("id", "set"), "id").groupBy("band", "row", "column").applyInArrow(compare, schema)
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -127,9 +183,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_col: str
     A band shared by very many documents isn't expanded into all pairs. Its
     members are first compared with its smallest id, which joins most of them
     into one component. After that, only members outside a band's largest
-    component are compared with the others, except where the distances to the
-    smallest id rule a link out (Jaccard distance is a metric). So no
-    component that shared bands can join is missed.
+    component are compared with the others, in blocks that give out nothing but
+    links. So no component that shared bands can join is missed.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     sketch, schema = _sketches(docs.schema["id"])
@@ -139,32 +194,18 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_col: str
 
     banded = copies.where("id = first").select("id", F.explode("bands").alias("band"))
     shared = saved(banded.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("_last")).where("a < _last").drop("_last"), "shared-bands")
-    members = saved(banded.join(shared, "band").select("band", "a", F.col("id").alias("b")), "band-members")
-    near = _measured(members.where("a < b").select("a", "b").distinct(), docs)
-    linked = F.col("similarity") >= threshold
-    components = connected_components(near.where(linked))
-
-    placed = (
-        members.join(near, ["a", "b"], "left")
-        .join(components.withColumnRenamed("node", "b"), "b", "left")
-        .select("band", F.col("b").alias("id"), F.coalesce("component", "b").alias("component"), (1 - F.coalesce("similarity", F.lit(1.0))).alias("distance"))
-    )
-    placed = saved(placed, "placed-members")
-    sizes = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
-    split = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
-    split = saved(split.where("parts > 1").drop("parts"), "split-bands")
-    open_bands = saved(placed.join(split, "band"), "open-bands")
-    outside = saved(open_bands.where("component <> main"), "outsiders")
-    x, y = outside.alias("x"), open_bands.alias("y")
-    possible = (
-        (F.col("x.band") == F.col("y.band"))
-        & (F.col("x.component") != F.col("y.component"))
-        & (F.abs(F.col("x.distance") - F.col("y.distance")) <= 1 - threshold + 1e-9)
-    )
-    rest = x.join(y, possible).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-    rest = saved(rest.join(near, ["a", "b"], "left_anti"), "open-pairs")
+    members = saved(banded.join(shared, "band").select("band", "a", "id"), "band-members")
+    sets = docs.join(members.select("id").distinct(), "id").select("id", shingle_set("text").alias("set"))
+    sets = saved(sets.withColumn("bytes", F.octet_length("set")), "shingle-sets")
+    one, other = sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), sets.select("id", F.col("set").alias("set_b"))
+    near = members.where("a < id").select("a", "id").distinct().join(one, "a").join(other, "id")
+    near = saved(near.where(jaccard("set_a", "set_b") >= threshold).select("a", F.col("id").alias("b")), "leader-links")
+    components = connected_components(near)
+
+    placed = members.join(components.withColumnRenamed("node", "id"), "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
+    rest = saved(_remaining_links(placed, sets, threshold), "remaining-links")
     if not rest.isEmpty():
-        components = connected_components(near.where(linked).union(_measured(rest, docs).where(linked)))
+        components = connected_components(near.union(rest))
     classes = copies.select("id", "first").join(components.withColumnRenamed("node", "first"), "first", "left")
     classes = classes.select("id", F.coalesce("component", "first").alias("class_id")).distinct()
     found = docs.select("id").distinct().join(classes, "id", "left")

@@ -81,6 +81,32 @@ def test_near_duplicates_share_a_class(docs, empty):
     assert neardups.near_duplicate_classes(empty).count() == 0
 
 
+def test_members_that_do_not_resemble_the_smallest_id_find_each_other(spark, monkeypatch):
+    monkeypatch.setattr(neardups, "BLOCK_MEMBERS", 5)
+    rng = random.Random(6)
+    texts = []
+    for _ in range(60):  # made-up copies with up to five changed words, so that many pairs lie just above or below 0.8
+        text = BASE.split()[:200]
+        for k in rng.sample(range(200), rng.randint(1, 5)):
+            text[k] = f"changed{rng.random()}"
+        texts.append(" ".join(text))
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(196)} for t in texts]
+    expected = list(range(60))
+    for _ in range(60):
+        expected = [min(expected[j] for j in range(60) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = dict(map(tuple, neardups.near_duplicate_classes(docs).collect()))
+    assert len(set(expected)) > 1 and [found[i] for i in range(60)] == expected
+
+
+def test_common_counts_match_set_intersections(monkeypatch):
+    monkeypatch.setattr(neardups, "CHUNK", 7)
+    rng = np.random.default_rng(4)
+    sets = [np.unique(rng.integers(0, 60, n)).astype(np.uint32) for n in (0, 1, 20, 40, 90)]
+    found = neardups.common_counts(sets, np.array([1, 3]), np.arange(5))
+    assert found.tolist() == [[len(np.intersect1d(sets[i], x)) for x in sets] for i in (1, 3)]
+
+
 def test_dart_signatures_agree_as_often_as_weights_overlap():
     elements = np.arange(1, 301, dtype=np.uint64)
     a, b = np.ones(300), np.where(np.arange(300) < 100, 0.25, 1.5)
