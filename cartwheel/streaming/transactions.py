@@ -8,15 +8,12 @@ replayed micro-batch rewrites the same rows and so never counts twice.
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cartwheel.schemas import PRODUCT_CATALOG, STORE_TRANSACTION_DETAILS, STORE_TRANSACTIONS
+from cartwheel.session import broadcast_if_small
 from cartwheel.sources.merge import KeyedTable
 from cartwheel.sources.versioned import VersionedTable
 
@@ -144,41 +141,6 @@ def run_daily_revenue(stream: DataFrame, out_dir: str, run_id: int = 3) -> DataF
 
 # ---------------------------------------------------------------- per-customer purchase features
 
-EVENT_SCHEMA = T.StructType(
-    [
-        T.StructField("transaction_id", T.StringType()),
-        T.StructField("is_tx", T.BooleanType()),
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("total_price", T.DoubleType()),
-        T.StructField("line_key", T.StringType()),
-        T.StructField("in_catalog", T.BooleanType()),
-        T.StructField("promoted", T.BooleanType()),
-    ]
-)
-
-TX_STATE = T.StructType(
-    [
-        T.StructField("copies", T.LongType()),
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("total_price", T.DoubleType()),
-        T.StructField("line_keys", T.ArrayType(T.StringType())),
-        T.StructField("line_seen", T.ArrayType(T.LongType())),
-        T.StructField("line_catalog", T.ArrayType(T.BooleanType())),
-        T.StructField("line_promoted", T.ArrayType(T.BooleanType())),
-    ]
-)
-
-DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("purchases", T.LongType()),
-        T.StructField("spent", T.DoubleType()),
-        T.StructField("priced", T.LongType()),
-        T.StructField("items", T.LongType()),
-        T.StructField("promoted_items", T.LongType()),
-    ]
-)
-
 FEATURE_TOTALS = T.StructType(
     [
         T.StructField("customer_id", T.LongType()),
@@ -191,51 +153,6 @@ FEATURE_TOTALS = T.StructType(
 )
 
 
-def _contribution(copies, customer, total, seen, catalog, promoted):
-    """What one transaction adds to its customer's features, given its state so far."""
-    if not copies or customer is None:
-        return None
-    items = sum(math.ceil(m / copies) for m, c in zip(seen, catalog) if c)
-    promo = sum(math.ceil(m / copies) for m, c, p in zip(seen, catalog, promoted) if c and p)
-    priced = 0 if total is None or (isinstance(total, float) and math.isnan(total)) else 1
-    return (customer, 1, float(total) if priced else 0.0, priced, items, promo)
-
-
-def _transaction_state_step(key, batches, state: GroupState):
-    """Fold new rows of one transaction into its state and emit the change of its contribution."""
-    if state.exists:
-        copies, customer, total, keys, seen, cat, promo = state.get
-        keys, seen, cat, promo = list(keys), list(seen), list(cat), list(promo)
-    else:
-        copies, customer, total, keys, seen, cat, promo = 0, None, None, [], [], [], []
-    before = _contribution(copies, customer, total, seen, cat, promo)
-    index = {k: i for i, k in enumerate(keys)}
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            if row.is_tx:
-                copies += 1
-                customer = None if pd.isna(row.customer_id) else int(row.customer_id)
-                total = None if pd.isna(row.total_price) else float(row.total_price)
-            else:
-                i = index.get(row.line_key)
-                if i is None:
-                    index[row.line_key] = len(keys)
-                    keys.append(row.line_key)
-                    seen.append(1)
-                    cat.append(bool(row.in_catalog))
-                    promo.append(bool(row.promoted))
-                else:
-                    seen[i] += 1
-    after = _contribution(copies, customer, total, seen, cat, promo)
-    state.update((copies, customer, total, keys, seen, cat, promo))
-    rows = []
-    if before is not None:
-        rows.append((before[0], -before[1], -before[2], -before[3], -before[4], -before[5]))
-    if after is not None:
-        rows.append(after)
-    yield pd.DataFrame(rows, columns=[f.name for f in DELTA_SCHEMA.fields])
-
-
 def transaction_events(tx_stream: DataFrame, line_stream: DataFrame, catalog: DataFrame, run_id: int = 3) -> DataFrame:
     """Transaction rows and item lines of one run as one event stream keyed by transaction_id."""
     tx = tx_stream.where(F.col("run_id") == run_id).select(
@@ -252,7 +169,7 @@ def transaction_events(tx_stream: DataFrame, line_stream: DataFrame, catalog: Da
     )
     lines = (
         line_stream.where(F.col("run_id") == run_id)
-        .join(F.broadcast(cat), "product_id", "left")
+        .join(broadcast_if_small(cat), "product_id", "left")
         .select(
             "transaction_id", F.lit(False).alias("is_tx"), F.lit(None).cast("long").alias("customer_id"),
             F.lit(None).cast("double").alias("total_price"), key.alias("line_key"),
@@ -262,10 +179,41 @@ def transaction_events(tx_stream: DataFrame, line_stream: DataFrame, catalog: Da
     return tx.unionByName(lines)
 
 
-def feature_deltas(events: DataFrame) -> DataFrame:
-    """Per micro-batch, the change of each touched customer's totals (transaction state kept by Spark)."""
-    return events.groupBy("transaction_id").applyInPandasWithState(
-        _transaction_state_step, DELTA_SCHEMA, TX_STATE, "append", GroupStateTimeout.NoTimeout
+def transaction_histories(events: DataFrame) -> DataFrame:
+    """All events so far of each transaction that a micro-batch touches, with the time ``now`` of that batch.
+
+    Spark's own aggregation keeps the events as its state. Each carries the
+    time of the batch that brought it, which a replayed batch keeps.
+    """
+    event = F.struct("is_tx", "customer_id", "total_price", "line_key", "in_catalog", "promoted", "arrived")
+    return events.withColumn("arrived", F.current_timestamp()).groupBy("transaction_id").agg(F.collect_list(event).alias("events")).withColumn("now", F.current_timestamp())
+
+
+def feature_deltas(histories: DataFrame) -> DataFrame:
+    """The change of each touched customer's totals: what its transactions add up to now, less what they did before the batch."""
+    versions = F.array(
+        F.struct(F.lit(1).alias("sign"), F.col("events")),
+        F.struct(F.lit(-1).alias("sign"), F.filter("events", lambda e: e["arrived"] != F.col("now")).alias("events")),
+    )
+    rows = histories.select("transaction_id", F.inline(versions)).select("transaction_id", "sign", F.inline("events"))
+    seen = rows.groupBy("transaction_id", "sign", "is_tx", "line_key").agg(
+        F.count(F.lit(1)).alias("n"), *[F.max(c).alias(c) for c in ["customer_id", "total_price", "in_catalog", "promoted"]]
+    )
+    transaction = Window.partitionBy("transaction_id", "sign")
+    seen = seen.withColumn("copies", F.max(F.when(F.col("is_tx"), F.col("n"))).over(transaction))
+    seen = seen.withColumn("customer_id", F.max("customer_id").over(transaction)).where("copies > 0 and customer_id is not null")
+    sign, times = F.col("sign"), F.col("sign") * F.ceil(F.col("n") / F.col("copies"))
+    priced = F.col("is_tx") & F.col("total_price").isNotNull() & ~F.isnan("total_price")
+
+    def total(condition: Column, value: Column) -> Column:
+        return F.sum(F.when(condition, value).otherwise(0))
+
+    return seen.groupBy("customer_id").agg(
+        total(F.col("is_tx"), sign).alias("purchases"),
+        total(priced, sign * F.col("total_price")).alias("spent"),
+        total(priced, sign).alias("priced"),
+        total(F.col("in_catalog"), times).alias("items"),
+        total(F.col("in_catalog") & F.col("promoted"), times).alias("promoted_items"),
     )
 
 
@@ -283,13 +231,12 @@ def run_feature_upsert(events: DataFrame, out_dir: str) -> DataFrame:
         if version in table.versions():
             return
         base = table.read() if table.latest_version() is not None else spark.createDataFrame([], FEATURE_TOTALS)
-        delta = batch.groupBy("customer_id").agg(*[F.sum(c).alias(c) for c in ["purchases", "spent", "priced", "items", "promoted_items"]])
-        merged = base.unionByName(delta).groupBy("customer_id").agg(
+        merged = base.unionByName(feature_deltas(batch)).groupBy("customer_id").agg(
             *[F.sum(c).alias(c) for c in ["purchases", "spent", "priced", "items", "promoted_items"]]
         )
         table.write(merged.where(F.col("purchases") != 0), version)
 
-    _run(feature_deltas(events).writeStream.outputMode("append").foreachBatch(add), out_dir + "/_checkpoints/features")
+    _run(transaction_histories(events).writeStream.outputMode("update").foreachBatch(add), out_dir + "/_checkpoints/features")
     if table.latest_version() is None:
         return spark.createDataFrame([], "customer_id bigint, purchase_count bigint, total_spent double, products_purchased bigint, promoted_items bigint")
     return table.read().select(

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from cartwheel.ml import classifiers, matrix
 from cartwheel.operators import mix, reports, sketches
 from cartwheel.plans.jobs import latest_run, raw
-from cartwheel.schemas import STORE_TRANSACTIONS
+from cartwheel.schemas import STORE_TRANSACTION_DETAILS, STORE_TRANSACTIONS
 from cartwheel.sources import csv
 from cartwheel.sources.versioned import VersionedTable
-from cartwheel.streaming.transactions import run_transaction_dedup, stream_table
+from cartwheel.streaming.transactions import run_feature_upsert, run_transaction_dedup, stream_table, transaction_events
 
 
 def test_unknown_category_is_ranked(spark, sf0001):
@@ -75,3 +75,21 @@ def test_stream_reads_a_table_saved_as_a_folder(spark, sf0001, tmp_path):
         stream = stream_table(spark, folder, "store_transactions", STORE_TRANSACTIONS, files_per_batch=2)
         counts.append(run_transaction_dedup(stream, str(tmp_path / name)).count())
     assert counts[0] == counts[1] == table.select("transaction_id").distinct().count()
+
+
+def test_feature_stream_takes_rows_in_any_order_and_restarts(spark, sf0001, tmp_path):
+    """Copies, and lines before or after their transaction, arrive over several micro-batches and two runs."""
+    tables = {"store_transactions": STORE_TRANSACTIONS, "store_transaction_details": STORE_TRANSACTION_DETAILS}
+    catalog = spark.read.parquet(f"{sf0001}/product_catalog.parquet")
+
+    def features(folder, out, files_per_batch=None):
+        tx, lines = (stream_table(spark, folder, name, schema, files_per_batch) for name, schema in tables.items())
+        rows = run_feature_upsert(transaction_events(tx, lines, catalog), out).collect()
+        return {r["customer_id"]: (r["purchase_count"], r["products_purchased"], r["promoted_items"], round(r["total_spent"] or 0, 4)) for r in rows}
+
+    for seed in (1, 2):  # the second half arrives after the first run has ended
+        for name in tables:
+            half = spark.read.parquet(f"{sf0001}/{name}.parquet").where(f"pmod(xxhash64(*), 2) = {seed - 1}")
+            half.repartition(2).write.mode("append").parquet(str(tmp_path / "in" / f"{name}.parquet"))
+        found = features(str(tmp_path / "in"), str(tmp_path / "parts"), files_per_batch=1)
+    assert found == features(sf0001, str(tmp_path / "whole")) and found
