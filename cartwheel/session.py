@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder, size-checked broadcasts and lineage cuts."""
+"""Session-level helpers: the shared work folder and size-checked broadcasts."""
 
 from __future__ import annotations
 
@@ -42,9 +42,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return the reliable copy."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -55,8 +55,8 @@ class VersionedTable:
                 return self.spark.createDataFrame([], COMMIT_SCHEMA)
             raise
 
-    def versions(self) -> list[str]:
-        return sorted(r["version"] for r in self.commits().select("version").collect())
+    def has_version(self, version: str) -> bool:
+        return not self.commits().where(F.col("version") == version).isEmpty()
 
     def latest_version(self) -> str | None:
         row = self.commits().agg(F.max("version").alias("v")).first()
@@ -86,12 +86,11 @@ class VersionedTable:
 
     def read(self, version: str | None = None, keep_version: bool = False) -> DataFrame:
         """Rows of ``version`` (default: the newest committed one); an unknown version is an error."""
-        known = self.versions()
         if version is None:
-            if not known:
+            version = self.latest_version()
+            if version is None:
                 raise ValueError(f"table at {self.path} has no committed version")
-            version = known[-1]
-        elif version not in known:
+        elif not self.has_version(version):
             raise ValueError(f"table at {self.path} has no version {version!r}")
         return self._partition(version, keep_version)
 

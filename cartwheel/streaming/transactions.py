@@ -228,7 +228,7 @@ def run_feature_upsert(events: DataFrame, out_dir: str) -> DataFrame:
 
     def add(batch: DataFrame, batch_id: int) -> None:
         version = f"{batch_id:015d}"
-        if version in table.versions():
+        if table.has_version(version):
             return
         base = table.read() if table.latest_version() is not None else spark.createDataFrame([], FEATURE_TOTALS)
         merged = base.unionByName(feature_deltas(batch)).groupBy("customer_id").agg(
