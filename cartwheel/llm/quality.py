@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import DoubleType
 
-from cartwheel.llm.storage import read_table
+from cartwheel.llm.storage import read_table, saved
 from cartwheel.llm.words import Block, blocks
 
 CELL = 32  # bytes; a chunk is two neighbouring cells, so each byte lies in two chunks
 LAGS = range(2, 26)  # distances at which a byte is compared with earlier ones
 NOTHING = 0xFF  # never occurs in UTF-8
+PER_LABEL, LONGEST = 2000, 20_000  # texts of each label that a fit uses, and their characters, at most
 
 # Kinds of bytes that the filters see: 0 is left for bytes that follow the end of a text.
 KINDS = ("\n", " \t\r\x0b\x0c", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", ".,;:?", "!", "'\"-()/")
@@ -120,7 +121,7 @@ def fit(texts: list[str], labels: list[int], filters: int = 32, epochs: int = 30
     return net
 
 
-def train(labelled: DataFrame, per_label: int = 2000, longest: int = 20_000) -> Network:
+def train(labelled: DataFrame, per_label: int = PER_LABEL, longest: int = LONGEST) -> Network:
     """Fit a network to rows of ``text`` and ``quality`` (0 or 1).
 
     The fit uses at most ``per_label`` texts of each label, drawn by a hash of
@@ -153,10 +154,24 @@ def in_fold(id_col: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
+def training_texts(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL, longest: int = LONGEST) -> DataFrame:
+    """The labelled texts that ``train`` would draw, as ``text`` and ``quality``.
+
+    Labels meet hashes of the texts first, so that only the texts drawn ever
+    leave their task. Copies of a text count once for each label.
+    """
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("draw")).where(F.char_length("text") <= longest)
+    draws = hashed.select("doc_id", "draw").join(labels, "doc_id").groupBy("quality", "draw").agg(F.min("doc_id").alias("doc_id"))
+    draws = saved(draws, "training-draws")
+    first, second = (draws.where(F.col("quality") == label).orderBy("draw").limit(per_label) for label in (0, 1))
+    drawn = hashed.join(F.broadcast(first.union(second)), ["doc_id", "draw"])
+    return saved(drawn.dropDuplicates(["quality", "draw"]).select("text", "quality"), "training-texts")
+
+
 def trained_on_corpus(docs: DataFrame, labels: DataFrame) -> Network:
     """A network fitted to the labelled documents outside the held-out fold."""
     seen = labels.where(~in_fold("doc_id", 4, 2)).select("doc_id", "quality")
-    return train(docs.select("doc_id", "text").join(seen, "doc_id"))
+    return train(training_texts(docs, seen))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -201,6 +201,11 @@ def test_classifier_learns_and_scores_every_text(spark, docs, empty):
     scored = held.withColumn("score", quality.quality_score(net, F.col("text"))).collect()
     assert all((r["score"] >= 0.7) == (r["quality"] == 1) for r in scored)
     assert all(0 <= r[0] <= 1 for r in docs.select(quality.quality_score(net, F.col("text"))).collect())
+    copies = [(i, "one text", 0) for i in range(50)] + [(50 + i, f"text {i}", i % 2) for i in range(20)] + [(70, None, 1), (71, "x" * 99, 1), (71, "y", 1)]
+    rows = spark.createDataFrame(copies, "doc_id long, text string, quality int")
+    drawn = quality.training_texts(rows.drop("quality"), rows.select("doc_id", "quality").distinct(), per_label=30, longest=50).collect()
+    assert sorted((r["text"], r["quality"]) for r in drawn) == sorted({(t, q) for _, t, q in copies if t and len(t) <= 50})
+    assert len(quality.training_texts(rows.drop("quality"), rows.select("doc_id", "quality"), per_label=3).collect()) == 6
     untaught = quality.train(empty.withColumn("quality", F.lit(None).cast("int")))
     assert docs.select(quality.quality_score(untaught, F.col("text")).alias("s")).where("s <> 0.5").count() == 0
 
