@@ -20,6 +20,8 @@ from cartwheel.llm.words import Block, blocks, word_hashes, words
 
 #: Words whose tokens a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
+#: Words encoded at a time; the tokenizer's own records of a word take far more memory than its ids.
+ENCODED_TOGETHER = 2048
 
 
 class WordTokens:
@@ -43,13 +45,14 @@ class WordTokens:
 
     def learn(self, hashes: np.ndarray, texts: list[str]) -> None:
         """Encode new words, given in the order of their hashes."""
-        found = [e.ids for e in self.encoder.encode_batch(texts, add_special_tokens=False)]
+        groups = (texts[i : i + ENCODED_TOGETHER] for i in range(0, len(texts), ENCODED_TOGETHER))
+        found = [np.array(e.ids, np.uint32) for group in groups for e in self.encoder.encode_batch(group, add_special_tokens=False)]
         ends = self.start[-1] + np.cumsum([len(x) for x in found])
         at = np.searchsorted(self.known, hashes)
         self.entry = np.insert(self.entry, at, np.arange(len(self.start) - 1, len(self.start) - 1 + len(found)))
         self.known = np.insert(self.known, at, hashes)
         self.start = np.append(self.start, ends)
-        self.ids = np.append(self.ids, np.fromiter((i for x in found for i in x), np.uint32))
+        self.ids = np.concatenate([self.ids, *found])
 
     def encode(self, block: Block, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a block's texts, each closed by ``end_id``, and where each text starts."""
