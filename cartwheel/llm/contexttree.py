@@ -6,8 +6,9 @@ n-gram of bytes occurs. It's kept by context, so no machine holds all of it:
 
 - Documents are dealt into blocks. A block lists its distinct n-grams, and how
   often the training texts among its documents have them.
-- All lists for the same three context bytes meet, add up their counts, and
-  give every n-gram its log-probability.
+- All lists for the same three context bytes meet and add up their counts.
+- What these say of contexts of two, one and no bytes is added up in turn and
+  handed back, and every n-gram gets its log-probability from contexts of all lengths.
 - Each block gets back the values that it asked for and scores its documents.
 
 Words are counted in the same way, for a unigram baseline.
@@ -15,10 +16,11 @@ Words are counted in the same way, for a unigram baseline.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,6 +31,7 @@ from cartwheel.llm.words import Block, blocks, word_hashes, words
 
 DEPTH = 5  # context bytes
 BLOCK_TEXT = 16 << 20  # bytes of text in a block of documents
+PIECE = 1 << 15  # n-grams whose trees are built at once
 WORD_SHARDS = 1024
 FIRST_WORD_SHARD = 1 << 24  # those below are the n-grams', by their three nearest context bytes
 END = np.uint64(0x9AE16A3B2F90404F)  # stands for the end of a text among the word hashes
@@ -49,7 +52,44 @@ def log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - 1.1447298858494002
 
 
-def code_lengths(grams: np.ndarray, counts: np.ndarray, depth: int = DEPTH, top: int = 3) -> np.ndarray:
+def weigh(seen: np.ndarray, ones: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weight a context's own estimate against those of the contexts one byte longer.
+
+    ``below`` is the sum of the longer contexts' log-probabilities of their counts.
+    Returns the log-probability of the mix, and the own estimate's share of it.
+    """
+    kt = np.where(seen > 0, log_kt(seen - ones, ones), 0.0)
+    return np.logaddexp(kt, below) - np.log(2), 1 / (1 + np.exp(np.minimum(below - kt, 700)))
+
+
+def bit_trees(grams: np.ndarray, counts: np.ndarray, depth: int, top: int) -> Iterator[tuple]:
+    """The context trees of each bit, from contexts of ``depth`` bytes up to those of ``top`` bytes.
+
+    Each bit of a byte has a tree of its own for every value of the bits before
+    it. Yields the n-grams' bits; the levels from the deepest up, each with the
+    place in it of every node one level down (of every n-gram at first), how often
+    its nodes were seen, and with a one, and the share of their own estimate; and the
+    top nodes (their context, then a byte of a one and the bits before) with
+    the log-probability of their counts.
+    """
+    context, byte = grams >> np.uint64(8), (grams & np.uint64(255)).astype(np.int64)
+    for bit in range(8):
+        value = (byte >> (7 - bit)) & 1
+        nodes, up = np.unique((context << np.uint64(8)) | ((byte | 256) >> (8 - bit)).astype(np.uint64), return_inverse=True)
+        seen, ones = np.bincount(up, counts, len(nodes)), np.bincount(up, counts * value, len(nodes))
+        weighted = np.where(seen > 0, log_kt(seen - ones, ones), 0.0)
+        levels = [(up, seen, ones, np.ones(len(nodes)))]
+        for _ in range(depth - top):
+            nodes, up = np.unique(((nodes >> np.uint64(16)) << np.uint64(8)) | (nodes & np.uint64(255)), return_inverse=True)
+            seen, ones, below = (np.bincount(up, x, len(nodes)) for x in (seen, ones, weighted))
+            weighted, own = weigh(seen, ones, below)
+            levels.append((up, seen, ones, own))
+        yield value, levels, nodes, weighted
+
+
+def code_lengths(
+    grams: np.ndarray, counts: np.ndarray, depth: int = DEPTH, top: int = 0, above: Callable[[np.ndarray], np.ndarray] | None = None
+) -> np.ndarray:
     """Natural log-probability of the last byte of each n-gram, given the bytes before it.
 
     An n-gram is an integer whose highest byte is the context byte next to the
@@ -57,43 +97,24 @@ def code_lengths(grams: np.ndarray, counts: np.ndarray, depth: int = DEPTH, top:
     lowest byte is the predicted one. ``counts`` says how often each was seen
     in training and may be 0.
 
-    Each bit of the byte has a context tree of its own for every value of the
-    bits before it. A node's estimate is the Krichevsky-Trofimov one at its
-    own depth, mixed with the deeper ones by how well each explains the training
-    counts. A node that training never reached takes the estimate above it. Trees start at contexts of ``top`` bytes; all n-grams that agree in
-    those must be given together. Shorter contexts would change nothing: in
-    more than a few kilobytes of text, the longer ones explain the counts so much
-    better that the weight of the short ones vanishes.
+    A node's estimate is the Krichevsky-Trofimov one at its own depth, mixed with
+    the deeper ones by how well each explains the training counts. A node that
+    training never reached takes the estimate above it, so bytes in rare contexts
+    lean on shorter ones.
+
+    All n-grams that agree in the nearest ``top`` context bytes must be given together.
+    For ``top`` above 0, ``above`` gives what the shorter contexts say of
+    the top nodes: three rows with the chance of a one so far, the weight left
+    for longer contexts and the estimate of the longest context so far.
     """
     total = np.zeros(len(grams))
-    context, byte = grams >> np.uint64(8), (grams & np.uint64(255)).astype(np.int64)
-    for bit in range(8):
-        value = (byte >> (7 - bit)) & 1
-        prefix = (byte >> (8 - bit)).astype(np.uint64)
-        nodes, inverse = np.unique((context << np.uint64(8)) | prefix, return_inverse=True)
-        ones = np.bincount(inverse, counts * value, len(nodes))
-        seen = np.bincount(inverse, counts, len(nodes))
-        kt = log_kt(seen - ones, ones)
-        levels = [(inverse, seen, ones, None)]
-        weighted = kt
-        for _ in range(depth - top):
-            keys = ((nodes >> np.uint64(16)) << np.uint64(8)) | (nodes & np.uint64(255))
-            nodes, up = np.unique(keys, return_inverse=True)
-            seen, ones = np.bincount(up, seen, len(nodes)), np.bincount(up, ones, len(nodes))
-            below = np.bincount(up, weighted, len(nodes))
-            kt = log_kt(seen - ones, ones)
-            weighted = np.logaddexp(kt, below) - np.log(2)
-            levels.append((up, seen, ones, 1 / (1 + np.exp(np.minimum(below - kt, 700)))))
-        # From the shortest context down: the chance of a one so far, and the weight left for deeper nodes.
-        mixed, left, here = (np.full(len(nodes), x) for x in (0.0, 1.0, 0.5))
-        for level in range(len(levels) - 1, -1, -1):
-            up, seen, ones, own = levels[level]
+    for value, levels, nodes, _ in bit_trees(grams, counts, depth, top):
+        mixed, left, here = above(nodes) if above else (np.full(len(nodes), x) for x in (0.0, 1.0, 0.5))
+        for up, seen, ones, own in reversed(levels):
             here = np.where(seen > 0, (ones + 0.5) / (seen + 1), here)
-            mixed, left = (mixed + left * here, None) if own is None else (mixed + left * own * here, left * (1 - own))
-            if level:
-                mixed, left, here = mixed[up], left[up], here[up]
-        chance = mixed[inverse]
-        total += np.log(np.where(value == 1, chance, 1 - chance))
+            mixed, left = mixed + left * own * here, left * (1 - own)
+            mixed, left, here = mixed[up], left[up], here[up]
+        total += np.log(np.where(value == 1, mixed, 1 - mixed))
     return total
 
 
@@ -178,19 +199,112 @@ def _kind(shard: int) -> type:
     return np.uint32 if shard < FIRST_WORD_SHARD and LOW_BITS <= 32 else np.uint64
 
 
-def value_keys(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the counts of one shard; log-probabilities of its n-grams, or counts of its words."""
-    shard = key[0].as_py()
-    keys, counts = [np.zeros(0, _kind(shard))], [np.zeros(0)]
+def add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of every shard; the rows of a shard follow each other."""
+    names = ["shard", "context", "known", "counts", "total", "kinds"]
+    shard, keys, counts, rows, size = -1, [], [], [], 0
+
+    def row() -> tuple:
+        known, sums = _added(keys, counts)
+        context = shard >> 8 if shard < FIRST_WORD_SHARD else None
+        return shard, context, known.tobytes(), sums.astype(np.float64).tobytes(), int(sums.sum()), int((sums > 0).sum())
+
+    def packed() -> pa.RecordBatch:
+        kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
+
+    for batch in batches:
+        for number, k, c in zip(batch.column("shard").to_pylist(), batch.column("keys"), batch.column("counts")):
+            if number != shard:
+                if keys:
+                    rows.append(row())
+                    size += len(rows[-1][2])
+                if size > PIECE * 4:
+                    yield packed()
+                    rows, size = [], 0
+                shard, keys, counts = number, [], []
+            keys.append(np.frombuffer(k.as_buffer(), _kind(shard)))
+            counts.append(np.frombuffer(c.as_buffer(), np.uint32))
+            if len(keys) > 256:
+                keys, counts = ([x] for x in _added(keys, counts))
+    if keys:
+        rows.append(row())
+        yield packed()
+
+
+def _pieces(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of n-gram shards with about ``PIECE`` n-grams: the rows, their n-grams and counts, and where each row starts."""
+    size = np.array([len(k.as_buffer()) for k in batch.column("known")], np.int64) // np.dtype(_kind(0)).itemsize
+    piece = np.cumsum(size) // PIECE
+    edges = np.flatnonzero(np.diff(piece, prepend=-1, append=-1)) if len(size) else []
+    for a, b in zip(edges, edges[1:]):
+        rows = batch.slice(a, b - a)
+        shards = np.repeat(rows.column("shard").to_numpy().astype(np.uint64), size[a:b])
+        keys = np.concatenate([np.frombuffer(k.as_buffer(), _kind(0)) for k in rows.column("known")])
+        counts = np.concatenate([np.frombuffer(c.as_buffer(), np.float64) for c in rows.column("counts")])
+        yield rows, (shards << np.uint64(LOW_BITS)) | keys, counts, np.append(0, np.cumsum(size[a:b]))
+
+
+def list_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The top nodes of the shards' trees, with their counts and the log-probability of these."""
+    for batch in add_counts(batches):
+        for _, grams, counts, _ in _pieces(batch.filter(pc.less(batch.column("shard"), FIRST_WORD_SHARD))):
+            for _, levels, nodes, weighted in bit_trees(grams, counts, DEPTH, 3):
+                columns = (nodes.astype(np.int64), levels[-1][1], levels[-1][2], weighted)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["node", "seen", "ones", "weighted"])
+
+
+def weigh_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the log-probability of the mix and the own estimate's share to nodes with summed counts."""
+    for batch in batches:
+        seen, ones, below = (batch.column(c).to_numpy() for c in ("seen", "ones", "below"))
+        columns = [batch.column(c) for c in ("node", "seen", "ones")] + [pa.array(x) for x in weigh(seen, ones, below)]
+        yield pa.RecordBatch.from_arrays(columns, names=["node", "seen", "ones", "weighted", "own"])
+
+
+def short_contexts(nodes: DataFrame) -> DataFrame:
+    """What contexts of no, one and two bytes say of the next bits, gathered by two-byte context.
+
+    ``nodes`` are those of three-byte contexts, as ``list_nodes`` gives them.
+    """
+    shorter = (F.shiftright("node", 16) * 256 + F.col("node") % 256).alias("node")
+    levels = []
+    for _ in range(3):
+        sums = nodes.groupBy(shorter).agg(F.sum("seen").alias("seen"), F.sum("ones").alias("ones"), F.round(F.sum("weighted"), 6).alias("below"))
+        nodes = sums.mapInArrow(weigh_nodes, "node long, seen double, ones double, weighted double, own double")
+        levels.append(nodes)
+    said = None
+    for nodes in reversed(levels):
+        if said is None:
+            nodes = nodes.select("*", F.lit(0.0).alias("mixed"), F.lit(1.0).alias("left"), F.lit(0.5).alias("here"))
+        else:
+            nodes = nodes.withColumn("up", shorter).join(said.withColumnRenamed("node", "up"), "up")
+        here = F.when(F.col("seen") > 0, (F.col("ones") + 0.5) / (F.col("seen") + 1)).otherwise(F.col("here"))
+        nodes = nodes.withColumn("here", here)
+        said = nodes.select(
+            "node", (F.col("mixed") + F.col("left") * F.col("own") * F.col("here")).alias("mixed"), (F.col("left") * (1 - F.col("own"))).alias("left"), "here"
+        )
+    each = F.struct((F.col("node") % 256).alias("node"), "mixed", "left", "here")
+    return said.groupBy(F.shiftright("node", 8).alias("context")).agg(F.collect_list(each).alias("above"))
+
+
+def value_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Log-probabilities of the n-grams of each shard, or counts of its words."""
+    names = ["shard", "known", "values", "total", "kinds"]
     for batch in batches:
-        keys += [np.frombuffer(k.as_buffer(), _kind(shard)) for k in batch.column("keys")]
-        counts += [np.frombuffer(c.as_buffer(), np.uint32) for c in batch.column("counts")]
-        keys, counts = ([x] for x in _added(keys, counts))
-    keys, values = keys[0], counts[0].astype(np.float64)
-    total, kinds = int(values.sum()), int((values > 0).sum())
-    if shard < FIRST_WORD_SHARD:
-        values = code_lengths((np.uint64(shard) << np.uint64(LOW_BITS)) | keys.astype(np.uint64), values) / np.log(10)
-    yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (shard, keys.tobytes(), values.astype(np.float32 if shard < FIRST_WORD_SHARD else np.float64).tobytes(), total, kinds)], names=["shard", "known", "values", "total", "kinds"])
+        is_word = pc.greater_equal(batch.column("shard"), FIRST_WORD_SHARD)
+        yield batch.filter(is_word).select(["shard", "known", "counts", "total", "kinds"]).rename_columns(names)
+        for rows, grams, counts, first in _pieces(batch.filter(pc.invert(is_word))):
+            lists = rows.column("above")
+            said = lists.flatten()
+            shards = np.repeat(rows.column("shard").to_numpy(), pc.list_value_length(lists).to_numpy())
+            nodes = (shards << 8) | said.field("node").to_numpy()
+            order = np.argsort(nodes)
+            nodes = nodes[order].astype(np.uint64)
+            table = np.stack([said.field(c).to_numpy()[order] for c in ("mixed", "left", "here")])
+            found = code_lengths(grams, counts, top=3, above=lambda wanted: table[:, np.searchsorted(nodes, wanted)]) / np.log(10)
+            values = pa.array([found[a:b].astype(np.float32).tobytes() for a, b in zip(first, first[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays([rows.column("shard"), rows.column("known"), values, rows.column("total"), rows.column("kinds")], names=names)
 
 
 def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,8 +373,12 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     count = -(-size // BLOCK_TEXT) or 1
     texts = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(count))).repartition("block")
     asked = texts.groupBy("block").applyInArrow(list_keys, "block long, shard long, keys binary, counts binary").repartition("shard")
-    valued = asked.groupBy("shard").applyInArrow(value_keys, "shard long, known binary, values binary, total long, kinds long")
-    answers = asked.drop("counts").join(valued, "shard").mapInArrow(
+    ordered = asked.sortWithinPartitions("shard")
+    added = ordered.mapInArrow(add_counts, "shard long, context long, known binary, counts binary, total long, kinds long")
+    nodes = ordered.mapInArrow(list_nodes, "node long, seen double, ones double, weighted double")
+    valued = added.join(short_contexts(nodes), "context", "left").mapInArrow(value_keys, "shard long, known binary, values binary, total long, kinds long")
+    # A left join, as an inner one would filter the lists before their exchange, and so make and send them twice.
+    answers = asked.join(valued, "shard", "left").mapInArrow(
         answer, "block long, shard long, keys binary, values binary, total long, kinds long"
     )
     out = StructType([rows.schema["id"]]).add("learned", "boolean")

@@ -177,6 +177,40 @@ def test_context_tree_probabilities_add_up_to_one():
     assert chance.reshape(-1, 256).sum(axis=1) == pytest.approx(1)
 
 
+def test_context_tree_mixes_contexts_of_all_lengths(spark):
+    texts = [invented(12, i) for i in range(6)] + ["xq zé", invented(4, 9) + " qx"]  # the last two have contexts that training lacks
+    steps = []
+    for text in texts:
+        data = b"\n" * 5 + b"".join(w.encode() + b" " for w in text.split()) + b"\n"
+        steps.append([(bytes(reversed(data[k - 5 : k])), (256 | data[k]) >> (8 - bit), data[k] >> (7 - bit) & 1) for k in range(5, len(data)) for bit in range(8)])
+    counts, longer = defaultdict(lambda: [0, 0]), defaultdict(set)
+    for context, prefix, bit in (s for text in steps[:6] for s in text):
+        for n in range(6):
+            counts[prefix, context[:n]][bit] += 1
+            longer[prefix, context[:n]].add((prefix, context[: n + 1]))
+
+    def own(node):
+        a, b = counts[node]
+        return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+
+    def weighted(node):
+        return own(node) if len(node[1]) == 5 else float(np.logaddexp(own(node), sum(map(weighted, longer[node])))) - math.log(2)
+
+    def chance(context, prefix, n=0):
+        node = prefix, context[:n]
+        if node not in counts:
+            return None if n else 0.5
+        here = (counts[node][1] + 0.5) / (sum(counts[node]) + 1)
+        deeper = chance(context, prefix, n + 1) if n < 5 else None
+        share = math.exp(own(node) - math.log(2) - weighted(node)) if n < 5 else 1
+        return here if deeper is None else share * here + (1 - share) * deeper
+
+    expected = [sum(math.log10(p if bit else 1 - p) for context, prefix, bit in text for p in [chance(context, prefix)]) for text in steps]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = dict(contexttree.score_texts(docs, F.col("doc_id") < 6).select("doc_id", "score").collect())
+    assert [found[i] for i in range(8)] == pytest.approx(expected, rel=1e-5)
+
+
 def test_line_rules_keep_prose_and_reject_junk(spark, docs, empty):
     prose = ". ".join(invented(12, i).capitalize() for i in range(9)) + "."
     junk = "\n".join("home | news | about | help | login | cart" for _ in range(3)) + "\n" + "\n".join(f"{w}!! {w}ka!! x{w}!!" for w in invented(40, 8).split())
