@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,16 @@ CONTAINERS = frozenset("html body main article section div table tbody tr td cen
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that are never main text.
 SKIPPED = frozenset("aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
-#: Words of class, id and role attributes that mark other matter.
-SKIPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
-)
+#: Class names, ids and roles that mark other matter. Every part of a name must fit, as themes also name
+#: whole pages and articles after what stands beside them (content-sidebar-wrap, no-comments, category-social).
+_OTHER = r"(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)"
+_PLACE = r"(?:area|articles|bar|bottom|box|buttons|container|form|icons|inner|left|links|list|main|posts?|primary|right|secondary|section|signup|site|slot|thread|top|unit|wrap|wrapper|\d+)"
+SKIPPED_NAMES = re.compile(rf"(?:{_PLACE}[_-]+)*{_OTHER}(?:[_-]+(?:{_OTHER}|{_PLACE}))*", re.IGNORECASE)
+#: Elements that no name marks as other matter.
+NEVER_SKIPPED = frozenset("html body main article".split())
+HEADINGS = frozenset("h1 h2 h3".split())
+#: Paths of article and main elements.
+MAIN = re.compile(r"/(?:article|main)(?:\.[^/]*)?$")
 #: Elements that don't end a block of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 
@@ -35,16 +41,52 @@ class Page(HTMLParser):
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, str | None]] = []  # tag, whether skipped, path of a container
+        self.marks: list[tuple[int, int]] = []  # of open elements named as other matter: place in open, first block
+        self.marked: list[tuple[int, int]] = []  # first block and end of all such elements
+        self.headings: set[int] = set()
         self.parts: list[str] = []
         self.linked = 0
         self.blocks: list[tuple[tuple[str, ...], str, int]] = []
         self.feed(html)
         self.close()
         self.end_block()
+        self.close_marks(0)
+        self.drop_marked()
+
+    def close_marks(self, depth: int) -> None:
+        while self.marks and self.marks[-1][0] >= depth:
+            self.marked.append((self.marks.pop()[1], len(self.blocks)))
+
+    def drop_marked(self) -> None:
+        """Drop what is named as other matter.
+
+        An element with most of the page's prose stays, whatever its name, unless the
+        page has an article beside it, or a heading and text come before it, as
+        they do before long comments.
+        """
+        prose = [max(0, len(text) - 2 * linked) for _, text, linked in self.blocks]
+        before = [0, *accumulate(prose)]
+        dropped: set[int] = set()
+        done = 0
+        for first, end in sorted(self.marked, key=lambda m: (m[0], -m[1])):
+            if end <= done:
+                continue
+            if 2 * (before[end] - before[first]) > before[-1]:
+                earlier = [i for i in range(first) if i not in dropped]
+                title = next((i for i in earlier if i in self.headings), first)
+                around = self.blocks[first][0]
+                beside = any(MAIN.search(path) and path not in around for i in (*earlier, *range(end, len(prose))) if prose[i] for path in self.blocks[i][0])
+                if not beside and not any(prose[i] and i not in self.headings for i in earlier if i > title):
+                    continue
+            dropped.update(range(first, end))
+            done = end
+        self.blocks = [block for i, block in enumerate(self.blocks) if i not in dropped]
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
+            if any(tag in HEADINGS for tag, _, _ in self.open):
+                self.headings.add(len(self.blocks))
             self.blocks.append((tuple(path for _, _, path in self.open if path), text, self.linked))
         self.parts, self.linked = [], 0
 
@@ -56,6 +98,7 @@ class Page(HTMLParser):
             self.end_block()
             if self.open and self.open[-1][0] == tag == "p":
                 self.open.pop()
+                self.close_marks(len(self.open))
         elif tag == "br":
             self.parts.append(" ")
         if tag in VOID:
@@ -64,7 +107,11 @@ class Page(HTMLParser):
         outer = next((path for _, _, path in reversed(self.open) if path), "")
         page = tag in ("html", "body")
         site_header = tag == "header" and not re.search(r"/(article|main)\b", outer)
-        skip = self.skipping() or tag in SKIPPED or site_header or not page and any(map(SKIPPED_NAMES.search, names.values()))
+        skip = self.skipping() or tag in SKIPPED or site_header
+        if not skip and tag not in NEVER_SKIPPED and any(SKIPPED_NAMES.fullmatch(n) for value in names.values() for n in value.split()):
+            if tag in INLINE:
+                self.end_block()
+            self.marks.append((len(self.open), len(self.blocks)))
         label = re.sub(r"\d+", "", (names.get("class", "").split() or [""])[0])
         self.open.append((tag, skip, f"{outer}/{tag}{'.' + label if label and not page else ''}" if tag in CONTAINERS else None))
 
@@ -73,6 +120,9 @@ class Page(HTMLParser):
             self.end_block()
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
+                if self.marks and self.marks[-1][0] >= i:
+                    self.end_block()
+                    self.close_marks(i)
                 del self.open[i:]
                 return
             if tag in INLINE and self.open[i][0] not in INLINE:

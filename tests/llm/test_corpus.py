@@ -269,3 +269,17 @@ def test_pages_give_their_article(spark):
     rows += [(5, None, None), (6, "no url", ""), (7, "http://a.example/x", "<div class='content'>Short")]
     found = {r["page_id"]: r["text"] for r in pages.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {**dict.fromkeys(range(5), "Title & more\nFirst bold text.\nSecond one."), 5: "", 6: "", 7: "Short"}
+
+
+def test_names_of_wrappers_do_not_drop_articles():
+    body = "<h1>Title</h1><p>A long text about many things.</p>"
+    for wrapped in (
+        f"<div class='content-sidebar-wrap'>{body}</div>",
+        f"<article class='post category-social tag-related no-comments'>{body}</article>",
+        f"<main class='sidebar'>{body}</main>",
+        f"<div class='right-sidebar'>{body}</div>",
+    ):
+        page = pages.Page(f"<html><body>{wrapped}<div class='widget-area'>About</div><div class='ad'>Buy</div></body></html>")
+        assert [text for _, text, _ in page.blocks] == ["Title", "A long text about many things."]
+    page = pages.Page(f"<body><div class='sidebar'>{body}<div id='comments'>{'<p>A remark, longer than the text.</p>' * 9}</div></div></body>")
+    assert len(page.blocks) == 2
