@@ -142,11 +142,24 @@ class Page(HTMLParser):
                 found[path] = found.get(path, 0.0) + max(0, len(text) - 2 * linked) / total
         return {path: share - 0.2 / (1 + path.count("/")) for path, share in found.items() if share > 0}
 
+    def sizes(self) -> dict[str, tuple[int, int]]:
+        """Characters in each container, and those of them in links."""
+        found: dict[str, tuple[int, int]] = {}
+        for paths, text, linked in self.blocks:
+            for path in dict.fromkeys(paths):
+                chars, links = found.get(path, (0, 0))
+                found[path] = chars + len(text), links + linked
+        return found
+
     def text(self, path: str | None) -> str:
         """Blocks within the containers of this path; of the page's best container if it has none such."""
         if not any(path in paths for paths, _, _ in self.blocks):
             scores = self.scores()
             path = max(scores, key=lambda p: (scores[p], p), default=None)
+            if path:
+                sizes = self.sizes()
+                chars, links = sizes[path]
+                path = min((p for p, (c, n) in sizes.items() if f"{path}/".startswith(f"{p}/") and 2 * (n - links) <= c - chars), key=len)
         return "\n".join(text for paths, text, _ in self.blocks if path is None or path in paths)
 
 
@@ -155,7 +168,9 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
 
     Each page scores its containers, the scores are added up by host and path, and
     all pages of the host are then read at the path with the highest sum. So a page
-    with little text or a long notice is read like its neighbours.
+    with little text or a long notice is read like its neighbours. The path is widened to
+    the outermost container that adds no more links than text, so headings and leads outside
+    the container of the prose stay.
 
     Returns one row per row of ``pages``: the id column, the url column, ``text``
     (blocks in page order, one per line; empty if there's none) and ``n_chars``. A
@@ -168,17 +183,26 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums: dict[tuple[str, str], float] = {}
+            sums: dict[tuple[str, str], tuple[float | None, int, int]] = {}
             for name, html in zip(batch.column("host").to_pylist(), batch.column("html")):
-                for path, score in Page(html.as_py() or "").scores().items():
-                    sums[name, path] = sums.get((name, path), 0.0) + score
-            found = [(name, path, score) for (name, path), score in sums.items()]
-            columns = zip(*found) if found else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.float64()))], names=["host", "path", "score"])
-
-    votes = rows.select("host", "html").mapInArrow(vote, "host string, path string, score double")
-    votes = votes.groupBy("host", "path").agg(F.round(F.sum("score"), 6).alias("score"))
-    winners = saved(votes.groupBy("host").agg(F.max_by("path", F.struct("score", "path")).alias("path")), "host-paths")
+                page = Page(html.as_py() or "")
+                scores = page.scores()
+                for path, (chars, links) in page.sizes().items():
+                    score, c, n = sums.get((name, path), (None, 0, 0))
+                    sums[name, path] = (score or 0.0) + scores[path] if path in scores else score, c + chars, n + links
+            found = [(*key, *values) for key, values in sums.items()]
+            columns = zip(*found) if found else ((),) * 5
+            kinds = (pa.string(), pa.string(), pa.float64(), pa.int64(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=["host", "path", "score", "chars", "links"])
+
+    votes = rows.select("host", "html").mapInArrow(vote, "host string, path string, score double, chars long, links long")
+    sums = (F.round(F.sum("score"), 6).alias("score"), F.sum("chars").alias("chars"), F.sum("links").alias("links"))
+    votes = saved(votes.groupBy("host", "path").agg(*sums), "host-votes")
+    best = votes.where("score is not null").groupBy("host").agg(F.max_by(F.struct("path", "chars", "links"), F.struct("score", "path")).alias("best"))
+    around = F.concat("best.path", F.lit("/")).startswith(F.concat("path", F.lit("/")))
+    texty = 2 * (F.col("links") - F.col("best.links")) <= F.col("chars") - F.col("best.chars")
+    wide = votes.join(best, "host").where(around & texty)
+    winners = saved(wide.groupBy("host").agg(F.min_by("path", F.length("path")).alias("path")), "host-paths")
 
     schema = StructType([rows.schema["id"], rows.schema["url"]]).add("text", "string")
 

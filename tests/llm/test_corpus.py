@@ -283,3 +283,11 @@ def test_names_of_wrappers_do_not_drop_articles():
         assert [text for _, text, _ in page.blocks] == ["Title", "A long text about many things."]
     page = pages.Page(f"<body><div class='sidebar'>{body}<div id='comments'>{'<p>A remark, longer than the text.</p>' * 9}</div></div></body>")
     assert len(page.blocks) == 2
+
+
+def test_long_articles_keep_their_headings_and_closing_blocks(spark):
+    prose = invented(900, 3)
+    links = "".join(f"<li><a href='/{i}'>Another page</a></li>" for i in range(9))
+    html = f"<body><div><ul>{links}</ul><article><h1>Title</h1><div class='entry'><p>{prose}</p></div><p>The end.</p></article></div></body>"
+    rows = spark.createDataFrame([(i, f"http://a.example/{i}", html) for i in range(3)], "page_id long, url string, html string")
+    assert {r["text"] for r in pages.extract_pages(rows).collect()} == {f"Title\n{prose}\nThe end."}
