@@ -100,11 +100,11 @@ def blocks(texts: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES) -> Iterat
         row = last
 
 
-def words(block: Block) -> Words:
-    """The words of a block's texts."""
+def words(block: Block, letters: np.ndarray = ~SPACE) -> Words:
+    """The words of a block's texts: runs of bytes whose entry in ``letters`` is true."""
     n = len(block.data)
     inside = np.zeros(n + 2, bool)
-    inside[1:-1] = ~SPACE[block.data]
+    inside[1:-1] = letters[block.data]
     edge = np.zeros(n + 1, bool)
     edge[block.offsets] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
