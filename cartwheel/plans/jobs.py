@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import audit, baskets, catalog, mix, reports, sampling
+from cartwheel.operators import affinity, audit, baskets, catalog, mix, reports, sampling
 from cartwheel.operators.features import customer_features
 from cartwheel.sources.raw import RawTables
 from cartwheel.sources.runs import LatestRun, latest_run_scan as _latest_run_scan, run_inventory
@@ -296,6 +296,21 @@ def reference_lists_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- products bought together
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product pairs of the newest run's baskets with confidence and lift, for placement and bundles."""
+    r = raw(spark, tables_dir)
+    return affinity.bought_together(latest_run(r), r.product_catalog)
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to ten products for each customer that buyers of their products also buy."""
+    r = raw(spark, tables_dir)
+    return affinity.product_recommendations(latest_run(r), r.product_catalog)
+
+
 # ---------------------------------------------------------------- sketches
 
 
