@@ -38,7 +38,7 @@ OVR_PARALLELISM = 6
 class FittedScaler:
     """Per-input mean and population standard deviation; a constant input maps to 0."""
 
-    def __init__(self, mean: list[float], std: list[float]):
+    def __init__(self, mean: list[float], std: list[float | None]):
         self.mean = mean
         self.std = [s if s and s > 0 else 1.0 for s in std]
         self.constant = [not (s and s > 0) for s in std]
@@ -60,6 +60,11 @@ class FittedScaler:
     def to_json(self) -> str:
         return json.dumps({"mean": self.mean, "std": self.std, "constant": self.constant})
 
+    @classmethod
+    def from_dict(cls, saved: dict) -> FittedScaler:
+        """The scaler that ``to_json`` described."""
+        return cls(saved["mean"], [None if c else s for s, c in zip(saved["std"], saved["constant"])])
+
 
 def fit_scaler(df: DataFrame, col: str = "x") -> FittedScaler:
     """Mean and population standard deviation of each array position.
@@ -90,18 +95,20 @@ def present_levels(train: DataFrame, levels: list[str]) -> list[str]:
 class _SparkModelFit:
     """A fitted MLlib model behind the common interface."""
 
-    def __init__(self, model, levels: list[str], scaler: FittedScaler | None, pre=None, note: str = ""):
+    def __init__(
+        self, model, levels: list[str], scaler: FittedScaler | None, kernel: FourierFeatures | None = None, note: str = ""
+    ):
         self.model = model
         self.levels = levels
         self.scaler = scaler
-        self.pre = pre
+        self.kernel = kernel
         self.note = note
 
     def _prepare(self, df: DataFrame) -> DataFrame:
         if self.scaler is not None:
             df = self.scaler.transform(df)
-        if self.pre is not None:
-            df = self.pre(df)
+        if self.kernel is not None:
+            df = self.kernel.transform(df)
         return _vectorised(df, self.levels)
 
     def predict(self, df: DataFrame) -> DataFrame:
@@ -112,11 +119,17 @@ class _SparkModelFit:
 
     def save(self, path: str) -> None:
         self.model.write().save(path + "/model")
-        meta = {"levels": self.levels, "scaler": None if self.scaler is None else json.loads(self.scaler.to_json()), "note": self.note}
-        _write_json(path + "/meta", meta)
+        meta = {
+            "kind": type(self.model).__name__,
+            "levels": self.levels,
+            "scaler": None if self.scaler is None else json.loads(self.scaler.to_json()),
+            "kernel": None if self.kernel is None else self.kernel.to_dict(),
+            "note": self.note,
+        }
+        write_json(path + "/meta", meta)
 
 
-def _write_json(path: str, obj: dict) -> None:
+def write_json(path: str, obj: dict) -> None:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.getActiveSession()
@@ -223,6 +236,16 @@ class FourierFeatures:
         self.b = rng.uniform(0.0, 2.0 * math.pi, size=components)
         self.scale = math.sqrt(2.0 / components)
 
+    def to_dict(self) -> dict:
+        return {"gamma": self.gamma, "weights": self.w.tolist(), "offsets": self.b.tolist()}
+
+    @classmethod
+    def from_dict(cls, saved: dict) -> FourierFeatures:
+        """The very projection that ``to_dict`` described, not a new draw."""
+        found = cls(0, saved["gamma"], len(saved["offsets"]))
+        found.w, found.b = np.array(saved["weights"]), np.array(saved["offsets"])
+        return found
+
     def transform(self, df: DataFrame, col: str = "x") -> DataFrame:
         w, b, scale = self.w, self.b, self.scale
 
@@ -259,7 +282,7 @@ class RbfSVM(LinearSVM):
         note = f"kernel approximated by {self.components} random Fourier features, gamma={rff.gamma:.6g}"
         fitted = self._estimator(data.count()).fit(data)
         data.unpersist()
-        return _SparkModelFit(fitted, levels, scaler, pre=rff.transform, note=note)
+        return _SparkModelFit(fitted, levels, scaler, kernel=rff, note=note)
 
 
 class NaiveBayesFit:
@@ -289,7 +312,7 @@ class NaiveBayesFit:
         return df.withColumn("_best", best).withColumn("prediction", pick).drop("_best")
 
     def save(self, path: str) -> None:
-        _write_json(path + "/meta", {"levels": self.levels, "priors": self.priors, "means": self.means, "variances": self.variances})
+        write_json(path + "/meta", {"kind": "NaiveBayesFit", "levels": self.levels, "priors": self.priors, "means": self.means, "variances": self.variances})
 
 
 class GaussianNaiveBayes:

@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwheel.ml.classifiers import (
     GaussianNaiveBayes,
@@ -24,6 +25,7 @@ from cartwheel.ml.classifiers import (
     RandomForest,
     RbfSVM,
     fit_scaler,
+    write_json,
 )
 from cartwheel.ml.evaluation import accuracy
 from cartwheel.ml.matrix import feature_matrix, label_levels
@@ -68,10 +70,10 @@ class SplitData:
     extra: dict = field(default_factory=dict)
 
 
-def prepare(features: DataFrame) -> SplitData:
-    """Feature matrix, the 20% stratified split and five stratified folds, kept for reuse."""
+def prepare(features: DataFrame, test_share: float = 0.2) -> SplitData:
+    """Feature matrix, the stratified split with ``test_share`` held out and five stratified folds, kept for reuse."""
     matrix = feature_matrix(features)
-    split = stratified_split(features).select("customer_id", "is_test")
+    split = stratified_split(features, test_size=test_share).select("customer_id", "is_test")
     rows = matrix.join(split, "customer_id")
     train = rows.where(~F.col("is_test")).drop("is_test")
     folds = stratified_folds(train.select("customer_id", "label"), folds=FOLDS).select("customer_id", "fold")
@@ -133,26 +135,28 @@ def grid_search(candidates: list, data: SplitData, parallelism: int | None = Non
 
 
 class KnnFit:
-    """Training rows (scaled with their own statistics) plus the chosen k and weighting."""
+    """Training rows (scaled with their own statistics) plus the chosen k and weighting.
 
-    def __init__(self, reference: DataFrame, scaler, k: int, weighting: str):
+    ``find`` searches the neighbours: :func:`nearest_neighbours`, or an approximate search of the same form.
+    """
+
+    def __init__(self, reference: DataFrame, scaler, k: int, weighting: str, find=nearest_neighbours):
         self.reference = reference
         self.scaler = scaler
         self.k = k
         self.weighting = weighting
+        self.find = find
 
     def predict(self, df: DataFrame) -> DataFrame:
         q = self.scaler.transform(df).select(F.lit(0).cast("long").alias("part"), F.col("customer_id").alias("qid"), "x")
-        nb = nearest_neighbours(q, self.reference, self.k)
+        nb = self.find(q, self.reference, self.k)
         pred = vote(nb, self.k, self.weighting).select(F.col("qid").alias("customer_id"), "prediction")
         return df.drop("prediction").join(pred, "customer_id")
 
     def save(self, path: str) -> None:
         self.reference.write.mode("errorifexists").parquet(path + "/reference")
-        self.reference.sparkSession.createDataFrame(
-            [(json.dumps({"k": self.k, "weighting": self.weighting, "scaler": json.loads(self.scaler.to_json())}),)],
-            "meta string",
-        ).coalesce(1).write.mode("errorifexists").text(path + "/meta")
+        meta = {"kind": "KnnFit", "k": self.k, "weighting": self.weighting, "scaler": json.loads(self.scaler.to_json())}
+        write_json(path + "/meta", meta)
 
 
 def knn_reference(rows: DataFrame, scaler, part: int = 0) -> DataFrame:
@@ -161,8 +165,11 @@ def knn_reference(rows: DataFrame, scaler, part: int = 0) -> DataFrame:
     )
 
 
-def knn_search(data: SplitData, grid: list = KNN_GRID) -> SearchResult:
-    """Seven neighbours per validation row and fold, found once; all six candidates vote from them."""
+def knn_search(data: SplitData, grid: list = KNN_GRID, find=nearest_neighbours) -> SearchResult:
+    """Seven neighbours per validation row and fold, found once; all six candidates vote from them.
+
+    ``find`` is :func:`nearest_neighbours` or an approximate search of the same form.
+    """
     k_max = max(k for k, _ in grid)
     queries, refs = None, None
     for f in range(FOLDS):
@@ -174,7 +181,7 @@ def knn_search(data: SplitData, grid: list = KNN_GRID) -> SearchResult:
         r = knn_reference(fit_rows, scaler, f)
         queries = q if queries is None else queries.unionByName(q)
         refs = r if refs is None else refs.unionByName(r)
-    nb = nearest_neighbours(queries.drop("label"), refs, k_max).persist(StorageLevel.MEMORY_AND_DISK)
+    nb = find(queries.drop("label"), refs, k_max).persist(StorageLevel.MEMORY_AND_DISK)
     truth = queries.select("part", "qid", "label")
     votes = None
     for i, (k, w) in enumerate(grid):
@@ -192,7 +199,7 @@ def knn_search(data: SplitData, grid: list = KNN_GRID) -> SearchResult:
     best = max(range(len(grid)), key=lambda i: (means[i], -i))
     k, w = grid[best]
     scaler = fit_scaler(data.train)
-    fitted = KnnFit(knn_reference(data.train, scaler).persist(StorageLevel.MEMORY_AND_DISK), scaler, k, w)
+    fitted = KnnFit(knn_reference(data.train, scaler).persist(StorageLevel.MEMORY_AND_DISK), scaler, k, w, find)
     predictions = fitted.predict(data.test).select("customer_id", "label", "prediction")
     return SearchResult(
         "knn_classifier", json.dumps({"k": k, "weights": w}), means[best], accuracy(predictions), fitted, predictions
@@ -217,18 +224,18 @@ MODEL_SEARCHES = {
 
 DEFAULT_MODELS = ["random_forest", "logistic_regression", "knn_classifier", "gaussian_naive_bayes"]
 
-COMPARISON_SCHEMA = "model string, best_params string, cv_accuracy double, test_accuracy double"
+COMPARISON_SCHEMA = (
+    T.StructType()
+    .add("model", T.StringType())
+    .add("best_params", T.StringType())
+    .add("cv_accuracy", T.DoubleType())
+    .add("test_accuracy", T.DoubleType())
+)
 
 
-def train_models(data: SplitData, models: list[str] = DEFAULT_MODELS, save_dir: str | None = None) -> list[SearchResult]:
-    """Run each model's search on the same split and folds; save every fitted model under ``save_dir``."""
-    results = []
-    for name in models:
-        res = MODEL_SEARCHES[name](data)
-        if save_dir is not None:
-            res.fitted.save(f"{save_dir.rstrip('/')}/{name}")
-        results.append(res)
-    return results
+def train_models(data: SplitData, models: list[str] = DEFAULT_MODELS) -> list[SearchResult]:
+    """Run each model's search on the same split and folds."""
+    return [MODEL_SEARCHES[name](data) for name in models]
 
 
 def comparison_table(spark: SparkSession, results: list[SearchResult]) -> DataFrame:

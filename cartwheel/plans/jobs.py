@@ -227,21 +227,21 @@ def key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- stores, snapshots and saved runs
 
 
-def store_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the newest complete run into a fresh store; row counts per store table."""
-    from cartwheel.session import new_workspace
+def store_load(spark: SparkSession, tables_dir: str, results_dir: str | None = None) -> DataFrame:
+    """Load the newest complete run into the store of ``results_dir``, by default a fresh folder; row counts per store table."""
+    from cartwheel.plans.results import results_folder
     from cartwheel.sources.store import store_load as load
 
-    return load(raw(spark, tables_dir), new_workspace(spark, "store") + "/store")
+    return load(raw(spark, tables_dir), results_folder(spark, results_dir).store.path)
 
 
-def customer_feature_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the feature table, save it as a new snapshot and return the saved rows."""
-    from cartwheel.session import new_workspace
+def customer_feature_snapshot(spark: SparkSession, tables_dir: str, results_dir: str | None = None) -> DataFrame:
+    """Build the feature table, save it as a new snapshot in ``results_dir``, by default a fresh folder, and return the saved rows."""
+    from cartwheel.plans.results import results_folder
     from cartwheel.sources.snapshots import latest_features_scan as scan
     from cartwheel.sources.snapshots import save_feature_snapshot
 
-    path = new_workspace(spark, "features") + "/feature_snapshots"
+    path = results_folder(spark, results_dir).features_dir
     version = save_feature_snapshot(features(raw(spark, tables_dir), persist=False), path)
     return scan(spark, path, version).drop("snapshot_id")
 

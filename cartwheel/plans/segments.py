@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.ml import approximate, clustering, training
-
-from cartwheel.ml.neighbours import vote
+from cartwheel.ml.matrix import LABEL_COLUMN, feature_matrix
+from cartwheel.operators.features import customer_features
 from cartwheel.plans.jobs import features, raw
+from cartwheel.plans.results import ResultsFolder, results_folder
 from cartwheel.session import new_workspace
-from cartwheel.sources.snapshots import latest_features_scan, save_feature_snapshot
+from cartwheel.sources.snapshots import latest_features_scan, save_feature_snapshot, snapshot_table
 from cartwheel.sources.store import store_load
 
 
@@ -52,58 +53,74 @@ def svm_rbf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_knn_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Neighbour vote with the exact search's chosen k and weighting, neighbours found by cell probing."""
+    """Neighbour vote for inputs too large for exact search: tuned, fitted and scored with neighbours found by cell probing."""
     data = training.prepare(features(raw(spark, tables_dir)))
-    exact = training.knn_search(data)
-    fit = exact.fitted
-    q = fit.scaler.transform(data.test).select(F.col("customer_id").alias("qid"), "x")
-    nb = approximate.approximate_neighbours(q, fit.reference, fit.k)
-    pred = vote(nb, fit.k, fit.weighting).select(F.col("qid").alias("customer_id"), "prediction")
-    return data.test.select("customer_id", "label").join(pred, "customer_id")
-
-
-def _train_on_snapshot(spark: SparkSession, snapshot_dir: str, models: list[str] = training.DEFAULT_MODELS):
-    newest = latest_features_scan(spark, snapshot_dir).drop("snapshot_id")
-    data = training.prepare(newest)
-    results = training.train_models(data, models, save_dir=new_workspace(spark, "models"))
-    return newest, data, results
-
-
-def segment_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save a feature snapshot, then tune, refit, save and compare the four segment models on it."""
-    snapshots = new_workspace(spark, "features") + "/feature_snapshots"
-    save_feature_snapshot(features(raw(spark, tables_dir), persist=False), snapshots)
-    _, _, results = _train_on_snapshot(spark, snapshots)
-    return training.comparison_table(spark, results)
-
-
-def segment_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every customer of the newest snapshot with the model of best held-out accuracy."""
-    snapshots = new_workspace(spark, "features") + "/feature_snapshots"
-    save_feature_snapshot(features(raw(spark, tables_dir), persist=False), snapshots)
-    newest, data, results = _train_on_snapshot(spark, snapshots)
-    best = training.best_result(results)
-    from cartwheel.ml.matrix import feature_matrix
-
-    scored = best.fitted.predict(feature_matrix(newest))
-    return scored.select(
-        "customer_id", "label", "prediction", F.lit(best.model).alias("model"),
-        (F.col("prediction") == F.col("label")).alias("matches"),
+    return training.knn_search(data, find=approximate.approximate_neighbours).predictions
+
+
+def _train_on_newest(results: ResultsFolder, models: list[str], test_share: float) -> list[training.SearchResult]:
+    newest = latest_features_scan(results.spark, results.features_dir).drop("snapshot_id")
+    found = training.train_models(training.prepare(newest, test_share), models)
+    results.models.save(found)
+    return found
+
+
+def segment_model_training(
+    spark: SparkSession, tables_dir: str, results_dir: str | None = None, models: list[str] = training.DEFAULT_MODELS, test_share: float = 0.2
+) -> DataFrame:
+    """Tune, refit, save and compare the segment models on the newest feature snapshot of ``results_dir``.
+
+    A snapshot is saved first if the folder has none. By default the folder is a fresh one.
+    """
+    results = results_folder(spark, results_dir)
+    if snapshot_table(spark, results.features_dir).latest_version() is None:
+        save_feature_snapshot(features(raw(spark, tables_dir), persist=False), results.features_dir)
+    return training.comparison_table(spark, _train_on_newest(results, models, test_share))
+
+
+def segment_prediction(spark: SparkSession, tables_dir: str, results_dir: str | None = None) -> DataFrame:
+    """Score every customer of the newest snapshot with the saved model of best held-out accuracy.
+
+    Models are trained first if ``results_dir`` isn't given.
+    """
+    results = _trained(spark, tables_dir, results_dir)
+    name, model = results.models.load()
+    newest = latest_features_scan(spark, results.features_dir).drop("snapshot_id")
+    return model.predict(feature_matrix(newest)).select(
+        "customer_id", "label", "prediction", F.lit(name).alias("model"), (F.col("prediction") == F.col("label")).alias("matches")
     )
 
 
-def segmentation_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store load, then a feature snapshot from the loaded store, then model training on that snapshot."""
-    work = new_workspace(spark, "segmentation")
+def missing_segment_scoring(spark: SparkSession, tables_dir: str, results_dir: str | None = None) -> DataFrame:
+    """The likely segment of active customers whose recorded segment is incomplete, by the best saved model.
+
+    The model is reopened from ``results_dir``, which an earlier ``segment_model_training`` filled; a folder without
+    models is an error. If none is given, that training runs first. Customers who lack anything but their segment are left out.
+    """
+    results = _trained(spark, tables_dir, results_dir)
+    name, model = results.models.load()
     r = raw(spark, tables_dir)
-    store_load(r, work + "/store").collect()
-    from cartwheel.sources.store import Store
+    tables = (r.shoppers, r.product_catalog, r.store_transactions, r.store_transaction_details, r.postal_codes)
+    unlabelled = customer_features(*tables, keep_incomplete=True).where("buyer_habit is null or buyer_spending is null")
+    halves = ["buyer_habit", "buyer_spending"]
+    unlabelled = unlabelled.na.drop("any", subset=[c for c in unlabelled.columns if c not in (*halves, LABEL_COLUMN)]).persist()
+    scored = model.predict(feature_matrix(unlabelled)).select("customer_id", "prediction")
+    return unlabelled.join(scored, "customer_id").select("customer_id", *halves, "prediction", F.lit(name).alias("model"))
+
+
+def _trained(spark: SparkSession, tables_dir: str, results_dir: str | None) -> ResultsFolder:
+    results = results_folder(spark, results_dir)
+    if results_dir is None:
+        segment_model_training(spark, tables_dir, results.path)
+    return results
 
-    loaded = Store(spark, work + "/store").as_raw()
-    feats = features(loaded, persist=False)
-    save_feature_snapshot(feats, work + "/feature_snapshots")
-    _, _, results = _train_on_snapshot(spark, work + "/feature_snapshots")
-    return training.comparison_table(spark, results)
+
+def segmentation_run(spark: SparkSession, tables_dir: str, results_dir: str | None = None) -> DataFrame:
+    """Store load, then a feature snapshot from the loaded store, then model training on that snapshot, all in one folder."""
+    results = results_folder(spark, results_dir)
+    store_load(raw(spark, tables_dir), results.store.path)
+    save_feature_snapshot(features(results.store.as_raw(), persist=False), results.features_dir)
+    return segment_model_training(spark, tables_dir, results.path)
 
 
 def kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,6 +141,3 @@ def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = features(raw(spark, tables_dir))
     assignment, _ = clustering.kmeans_segments(feats, save_path=new_workspace(spark, "models") + "/kmeans")
     return clustering.cluster_profile(assignment, feats)
-
-
-

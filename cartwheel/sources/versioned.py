@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartwheel.session import broadcast_if_small
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.StringType()),
@@ -58,6 +60,10 @@ class VersionedTable:
     def has_version(self, version: str) -> bool:
         return not self.commits().where(F.col("version") == version).isEmpty()
 
+    def versions(self) -> list[str]:
+        """Ids of all committed versions, oldest first; there is one for each save."""
+        return sorted(r["version"] for r in self.commits().select("version").distinct().collect())
+
     def latest_version(self) -> str | None:
         row = self.commits().agg(F.max("version").alias("v")).first()
         return None if row is None else row["v"]
@@ -94,13 +100,19 @@ class VersionedTable:
             raise ValueError(f"table at {self.path} has no version {version!r}")
         return self._partition(version, keep_version)
 
-    def _partition(self, version: str, keep_version: bool = False) -> DataFrame:
+    def read_all(self) -> DataFrame:
+        """Rows of every committed version, with the version column."""
+        committed = self.commits().select(F.col("version").alias(self.version_col)).distinct()
+        return self._rows().join(broadcast_if_small(committed), self.version_col, "left_semi")
+
+    def _rows(self) -> DataFrame:
         try:
-            df = self.spark.read.schema(self._full_schema()).parquet(self.path)
+            return self.spark.read.schema(self._full_schema()).parquet(self.path)
         except Exception as e:
             if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                df = self.spark.createDataFrame([], self._full_schema())
-            else:
-                raise
-        df = df.where(F.col(self.version_col) == F.lit(version))
+                return self.spark.createDataFrame([], self._full_schema())
+            raise
+
+    def _partition(self, version: str, keep_version: bool = False) -> DataFrame:
+        df = self._rows().where(F.col(self.version_col) == F.lit(version))
         return df if keep_version else df.drop(self.version_col)
