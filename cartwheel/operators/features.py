@@ -154,13 +154,19 @@ def customer_features(
     postal_codes: DataFrame,
     keep_incomplete: bool = False,
 ) -> DataFrame:
-    """The feature table: one row per active shopper of the latest complete run.
+    """The feature table of the latest complete run; see :func:`run_features`."""
+    return run_features(LatestRun(transactions, details), shoppers, catalog, postal_codes, keep_incomplete)
+
+
+def run_features(
+    run: LatestRun, shoppers: DataFrame, catalog: DataFrame, postal_codes: DataFrame, keep_incomplete: bool = False
+) -> DataFrame:
+    """The feature table: one row per active shopper of a run.
 
     Columns are :data:`FEATURE_COLUMNS`. Rows with any null are dropped unless
     ``keep_incomplete`` is set; customers without transactions or items thus
     leave the table, while a null gender survives as all-zero indicators.
     """
-    run = LatestRun(transactions, details)
     blocks = customer_purchase_blocks(run, catalog)
     customers = customers_with_state(shoppers, postal_codes)
     out = customers.join(blocks, "customer_id", "left").select(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import affinity, audit, baskets, catalog, mix, reports, sampling
+from cartwheel.operators import affinity, audit, baskets, catalog, cube, mix, reports, sampling
 from cartwheel.operators.features import customer_features
 from cartwheel.sources.raw import RawTables
 from cartwheel.sources.runs import LatestRun, latest_run_scan as _latest_run_scan, run_inventory
@@ -296,6 +296,12 @@ def reference_lists_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales by every combination of month, state, gender, age band and segment, to feed interactive charts."""
+    r = raw(spark, tables_dir)
+    return cube.sales_cube(latest_run(r), r.shoppers, r.postal_codes)
+
+
 # ---------------------------------------------------------------- products bought together
 
 

@@ -93,6 +93,16 @@ class LatestRun:
         return self.lines.where(F.col("copies").isNotNull())
 
 
+    def between(self, start: str | None = None, end: str | None = None) -> LatestRun:
+        """The run's purchases from the time ``start`` on and before ``end``, with their lines; undated ones are left out."""
+        kept = self.raw_transactions.where("purchase_time is not null")
+        if start is not None:
+            kept = kept.where(F.col("purchase_time") >= F.lit(start).cast("timestamp_ntz"))
+        if end is not None:
+            kept = kept.where(F.col("purchase_time") < F.lit(end).cast("timestamp_ntz"))
+        return LatestRun(kept, self.raw_details, self.run_id)
+
+
 def run_inventory(transactions: DataFrame, details: DataFrame) -> DataFrame:
     """One row per run_id in either table with raw and distinct row counts.
 
