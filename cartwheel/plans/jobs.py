@@ -235,6 +235,16 @@ def store_load(spark: SparkSession, tables_dir: str, results_dir: str | None = N
     return load(raw(spark, tables_dir), results_folder(spark, results_dir).store.path)
 
 
+def store_cleaning(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean the raw tables of all runs into ``output_dir``, by default a fresh folder, and account for every row."""
+    from cartwheel.session import new_workspace
+    from cartwheel.sources.cleaning import clean_store
+
+    r = raw(spark, tables_dir)
+    tables = (r.shoppers, r.product_catalog, r.store_transactions, r.store_transaction_details)
+    return clean_store(*tables, output_dir or new_workspace(spark, "cleaning"))
+
+
 def customer_feature_snapshot(spark: SparkSession, tables_dir: str, results_dir: str | None = None) -> DataFrame:
     """Build the feature table, save it as a new snapshot in ``results_dir``, by default a fresh folder, and return the saved rows."""
     from cartwheel.plans.results import results_folder
@@ -361,6 +371,22 @@ def csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_scan(spark, path, CUSTOMERS)
 
 
+def csv_store_load(spark: SparkSession, tables_dir: str, run_id: int = 2, results_dir: str | None = None) -> DataFrame:
+    """Export the raw tables as CSV, load the store from these files for one run, and profile every loaded column."""
+    from cartwheel.plans.results import results_folder
+    from cartwheel.sources.csv import CsvTables, csv_sink
+    from cartwheel.sources.store import store_load as load
+    from cartwheel.sources.store import store_profile
+
+    r, results = raw(spark, tables_dir), results_folder(spark, results_dir)
+    names = ("shoppers", "product_catalog", "store_transactions", "store_transaction_details", "postal_codes")
+    paths = {name: f"{results.path}/csv/{name}" for name in names}
+    for name, path in paths.items():
+        csv_sink(getattr(r, name), path)
+    load(CsvTables(spark, paths), results.store.path, run_id)
+    return store_profile(results.store)
+
+
 # ---------------------------------------------------------------- feature blocks
 
 

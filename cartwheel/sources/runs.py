@@ -69,8 +69,16 @@ def divided_lines(details: DataFrame, tx: DataFrame) -> DataFrame:
     )
 
 
+def require_run(transactions: DataFrame, details: DataFrame, run_id: int) -> int:
+    """``run_id``, or an error if either fact table lacks it."""
+    for name, rows in (("transactions", transactions), ("details", details)):
+        if rows.where(F.col("run_id") == run_id).isEmpty():
+            raise ValueError(f"run {run_id} has no {name}")
+    return run_id
+
+
 class LatestRun:
-    """The newest complete run of a pair of fact tables, deduplicated."""
+    """The newest complete run of a pair of fact tables, or the one named by ``run_id``, deduplicated."""
 
     def __init__(self, transactions: DataFrame, details: DataFrame, run_id: int | None = None):
         self.run_id = require_latest_run(transactions, details) if run_id is None else run_id

@@ -83,13 +83,15 @@ class VersionedTable:
             .partitionBy(self.version_col)
             .parquet(self.path)
         )
-        n = self._partition(v).count()
-        commit = self.spark.createDataFrame(
-            [(v, n, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMIT_SCHEMA
-        )
-        commit.coalesce(1).write.mode("append").parquet(self.commits_path)
+        self.commit(v, self._partition(v).count())
         return v
 
+    def commit(self, version: str, row_count: int | None = None) -> None:
+        """Make a written version visible to readers."""
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        row = self.spark.createDataFrame([(version, row_count, now)], COMMIT_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(self.commits_path)
+
     def read(self, version: str | None = None, keep_version: bool = False) -> DataFrame:
         """Rows of ``version`` (default: the newest committed one); an unknown version is an error."""
         if version is None:
