@@ -17,12 +17,21 @@ from cartwheel.llm.storage import read_table, saved
 CONTAINERS = frozenset("html body main article section div table tbody tr td center".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that are never main text.
-SKIPPED = frozenset("aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
+SKIPPED = frozenset("aside button dialog footer head iframe menu nav noscript object script select style svg template textarea title".split())
 #: Class names, ids and roles that mark other matter. Every part of a name must fit, as themes also name
 #: whole pages and articles after what stands beside them (content-sidebar-wrap, no-comments, category-social).
-_OTHER = r"(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)"
+_OTHER = r"(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|comment(?:form|list)|consent|cookies?|copyright|disqus|footer|masthead|menu|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|reply|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)"
 _PLACE = r"(?:area|articles|bar|bottom|box|buttons|container|form|icons|inner|left|links|list|main|posts?|primary|right|secondary|section|signup|site|slot|thread|top|unit|wrap|wrapper|\d+)"
 SKIPPED_NAMES = re.compile(rf"(?:{_PLACE}[_-]+)*{_OTHER}(?:[_-]+(?:{_OTHER}|{_PLACE}))*", re.IGNORECASE)
+#: Names of a site's header. Articles have headers of their own, so a name like post-header doesn't count.
+HEADER_NAME = re.compile(r"(?:(?:site|top|global)[_-]*)?header(?:[_-]*(?:area|bar|container|inner|wrap|wrapper|\d+))*", re.IGNORECASE)
+#: Paths within an article.
+ARTICLE = re.compile(r"/(?:article|main)\b|\.(?:article|entry|h-?entry|post|story)\b")
+#: Elements that end open ones before them, as closing tags are optional there, and the elements that shield outer ones.
+ENDED = {"td": "td th", "th": "td th", "tr": "td th tr", "tbody": "td th tr tbody thead", "li": "li", "dt": "dt dd", "dd": "dt dd"}
+SHIELDS = frozenset("table ul ol dl".split())
+#: Elements nested more deeply stand side by side, as in browsers.
+DEEPEST = 512
 #: Elements that no name marks as other matter.
 NEVER_SKIPPED = frozenset("html body main article".split())
 HEADINGS = frozenset("h1 h2 h3".split())
@@ -60,6 +69,7 @@ class Page(HTMLParser):
     def drop_marked(self) -> None:
         """Drop what is named as other matter.
 
+        Forms are treated like named elements, as some sites wrap the whole page in one.
         An element with most of the page's prose stays, whatever its name, unless the
         page has an article beside it, or a heading and text come before it, as
         they do before long comments.
@@ -99,6 +109,7 @@ class Page(HTMLParser):
             if self.open and self.open[-1][0] == tag == "p":
                 self.open.pop()
                 self.close_marks(len(self.open))
+            self.end_implied(ENDED.get(tag, "").split())
         elif tag == "br":
             self.parts.append(" ")
         if tag in VOID:
@@ -106,15 +117,36 @@ class Page(HTMLParser):
         names = {k: v or "" for k, v in attrs if k in ("class", "id", "role")}
         outer = next((path for _, _, path in reversed(self.open) if path), "")
         page = tag in ("html", "body")
-        site_header = tag == "header" and not re.search(r"/(article|main)\b", outer)
-        skip = self.skipping() or tag in SKIPPED or site_header
-        if not skip and tag not in NEVER_SKIPPED and any(SKIPPED_NAMES.fullmatch(n) for value in names.values() for n in value.split()):
+        within = ARTICLE.search(outer)
+        skip = self.skipping() or tag in SKIPPED or (tag == "header" and not within)
+        if not skip and (tag == "form" or tag not in NEVER_SKIPPED and self.is_other(names, bool(within))):
             if tag in INLINE:
                 self.end_block()
             self.marks.append((len(self.open), len(self.blocks)))
+        if len(self.open) >= DEEPEST:
+            self.open.pop()
+            self.close_marks(len(self.open))
         label = re.sub(r"\d+", "", (names.get("class", "").split() or [""])[0])
         self.open.append((tag, skip, f"{outer}/{tag}{'.' + label if label and not page else ''}" if tag in CONTAINERS else None))
 
+    @staticmethod
+    def is_other(names: dict[str, str], within_article: bool) -> bool:
+        """Whether a class, id or role marks an element as other matter."""
+        every = [n for value in names.values() for n in value.split()]
+        return any(SKIPPED_NAMES.fullmatch(n) or (not within_article and HEADER_NAME.fullmatch(n)) for n in every)
+
+    def end_implied(self, tags: list[str]) -> None:
+        """Close the open elements that a new one ends, up to the table or list that it belongs to."""
+        last = None
+        for i in range(len(self.open) - 1, -1, -1) if tags else ():
+            if self.open[i][0] in SHIELDS:
+                break
+            if self.open[i][0] in tags:
+                last = i
+        if last is not None:
+            self.close_marks(last)
+            del self.open[last:]
+
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
