@@ -46,10 +46,12 @@ def drop_common_lines(
     Only hashes are exchanged to find the common lines. The pre-aggregated
     counts leave at most one row per task and line, however common it is.
     """
-    ids = F.col(id_col).alias("_id")
-    lines = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")
+    names = docs.columns
+    # The caller's columns stay apart from those added here, whatever their names.
+    docs = docs.select(F.struct(*names).alias("_row"), F.col(id_col).alias("_key"))
+    lines = F.split(F.coalesce(F.col("_row")[text_col], F.lit("")), "\n")
     marks = F.array_distinct(F.transform(F.filter(lines, lambda x: _long(x, min_chars)), _mark))
-    held = saved(docs.select(ids, F.explode(marks).alias("_m")).select("_id", "_m.a", "_m.b"), "line-hashes")
+    held = saved(docs.select(F.col("_key").alias("_id"), F.explode(marks).alias("_m")).select("_id", "_m.a", "_m.b"), "line-hashes")
     common = saved(
         held.groupBy("a", "b")
         .agg(F.count(F.lit(1)).alias("_n"), F.max("_id").alias("_keeper"))
@@ -66,18 +68,14 @@ def drop_common_lines(
     kept = F.when(F.col("_drop").isNull(), F.col("_lines")).otherwise(
         F.filter("_lines", lambda x: ~(_long(x, min_chars) & F.array_contains("_drop", _mark(x))))
     )
-    joined = docs.join(drops, F.col(id_col).eqNullSafe(F.col("_id")), "left").withColumn("_lines", lines)
-    return (
-        joined.withColumn("_kept", kept)
-        .withColumns(
-            {
-                text_col: F.array_join("_kept", "\n"),
-                "n_lines": F.size("_lines").cast("long"),
-                "n_dropped": (F.size("_lines") - F.size("_kept")).cast("long"),
-            }
-        )
-        .drop("_id", "_drop", "_lines", "_kept")
-    )
+    joined = docs.join(drops, F.col("_key").eqNullSafe(F.col("_id")), "left").withColumn("_lines", lines).withColumn("_kept", kept)
+    found = {
+        text_col: F.array_join("_kept", "\n"),
+        "n_lines": F.size("_lines").cast("long"),
+        "n_dropped": (F.size("_lines") - F.size("_kept")).cast("long"),
+    }
+    given = {c: F.col("_row")[c] for c in names}
+    return joined.select(*(c.alias(name) for name, c in (given | found).items()))
 
 
 def common_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:

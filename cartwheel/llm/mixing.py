@@ -100,7 +100,7 @@ def mix_sources(
     rerun takes the same ones.
 
     Returns all columns of ``docs``, then ``size``, ``source_size``, ``target``
-    and ``times`` (which replace columns of the same names). Documents of size 0
+    and ``times`` (which replace columns of the same names, though ``size`` may be computed from the old ones). Documents of size 0
     are taken as often as their source gives whole rounds. A null source is a
     source of its own; rows that repeat an id are documents of their own.
 
@@ -108,12 +108,11 @@ def mix_sources(
     small batches, so a length shared by most of a source isn't ranked in one task.
     """
     spark = docs.sparkSession
-    rows = docs.drop("size", "source_size", "target", "times").withColumns(
-        {
-            "size": size.cast("long"),
-            "_source": F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("")),
-            "_draw": F.xxhash64(F.lit(seed), F.col(id_col)),
-        }
+    rows = docs.select(
+        F.struct(*docs.columns).alias("_row"),  # apart from the columns added here, whatever their names
+        size.cast("long").alias("size"),
+        F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("")).alias("_source"),
+        F.xxhash64(F.lit(seed), F.col(id_col)).alias("_draw"),
     )
     rows = saved(rows, "mix-input")
     lengths = saved(rows.groupBy("_source", "size").agg(F.count(F.lit(1)).alias("_count")), "mix-lengths")
@@ -141,13 +140,11 @@ def mix_sources(
         .agg(F.count(F.lit(1)).alias("_n"))
         .select(*key, (F.col("_take") - F.coalesce(F.sum("_n").over(before), F.lit(0))).alias("_quota"))
     )
-    place = F.row_number().over(Window.partitionBy(*key).orderBy("_draw", id_col))
+    place = F.row_number().over(Window.partitionBy(*key).orderBy("_draw", F.col("_row")[id_col]))
     times = F.col("_rounds") + (F.col("_place") <= F.col("_quota")).cast("long")
-    return (
-        planned.withColumn("_place", place)
-        .join(quota, key)
-        .select(*[c for c in rows.columns if c[0] != "_" or c in docs.columns], "source_size", "target", times.alias("times"))
-    )
+    found = ("size", "source_size", "target", "times")
+    given = [F.col("_row")[c].alias(c) for c in docs.columns if c not in found]
+    return planned.withColumn("_place", place).join(quota, key).withColumn("times", times).select(*given, *found)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
