@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, Struc
 from cartwheel.llm.components import connected_components
 from cartwheel.llm.storage import read_table, saved
 from cartwheel.llm.words import blocks, mix, span_hash, windows, word_hashes, words
+from cartwheel.session import broadcast_if_small
 
 SHINGLE = 5  # words
 BANDS, ROWS = 32, 6  # a pair of similarity 0.8 shares a band with probability 0.9999
@@ -195,7 +196,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_col: str
     banded = copies.where("id = first").select("id", F.explode("bands").alias("band"))
     shared = saved(banded.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("_last")).where("a < _last").drop("_last"), "shared-bands")
     members = saved(banded.join(shared, "band").select("band", "a", "id"), "band-members")
-    sets = docs.join(members.select("id").distinct(), "id").select("id", shingle_set("text").alias("set"))
+    # Few documents share a band, so their ids go to the texts rather than all texts to them.
+    sets = docs.join(broadcast_if_small(saved(members.select("id").distinct(), "member-ids")), "id").select("id", shingle_set("text").alias("set"))
     sets = saved(sets.withColumn("bytes", F.octet_length("set")), "shingle-sets")
     one, other = sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), sets.select("id", F.col("set").alias("set_b"))
     near = members.where("a < id").select("a", "id").distinct().join(one, "a").join(other, "id")
