@@ -18,6 +18,7 @@ from cartwheel.llm.packing import pack_documents, read_tokenizer
 from cartwheel.llm.quality import quality_score, trained_on_corpus
 from cartwheel.llm.storage import read_table, saved
 from cartwheel.llm.words import word_count
+from cartwheel.session import broadcast_if_small
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,14 +35,22 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group, and any without an id."""
     others = near_duplicate_classes(docs).where("class_id <> doc_id").select("doc_id")
-    return docs.join(saved(others, "later-copies"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(broadcast_if_small(saved(others, "later-copies")), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document as often as a 1-2-3 mix of the sources takes it: not at all, once or up to three times."""
-    sized = docs.withColumn("_words", word_count("text"))
-    mixed = mix_sources(sized, F.col("_words")).where("times > 0")
-    return mixed.withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
+    """Each document as often as a 1-2-3 mix of the sources takes it: not at all, once or up to three times.
+
+    The mix is chosen from ids, sources and word counts alone; only then are the texts taken. Rows that repeat
+    an id are taken together.
+    """
+    sized = docs.select("doc_id", "source", word_count("text").alias("words"))
+    sized = sized.groupBy("doc_id").agg(F.min("source").alias("source"), F.sum("words").alias("words"))
+    taken = mix_sources(sized, F.col("words")).where("times > 0").select("doc_id", "times")
+    taken = broadcast_if_small(saved(taken, "source-mix"))
+    mixed = docs.join(taken, docs["doc_id"].eqNullSafe(taken["doc_id"]))
+    row = F.struct(*(docs[c] for c in docs.columns)).alias("row")
+    return mixed.select(row, F.explode(F.sequence(F.lit(1), taken["times"]))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
