@@ -269,17 +269,14 @@ def latest_features_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan(spark, path)
 
 
-def run_checkpoint_write(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save the newest run in batches of 1,000, stopping after one wave and resuming, then report the batches."""
+def run_checkpoint_write(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the newest run in batches of 1,000 transactions and report them; called again with the same folder, it resumes."""
     from cartwheel.session import new_workspace
     from cartwheel.sources.batches import BatchedRunWriter
 
     r = raw(spark, tables_dir)
-    writer = BatchedRunWriter(spark, new_workspace(spark, "runs"))
-    run_id = writer.save(r.store_transactions, r.store_transaction_details, batches_per_wave=4, max_waves=1)
-    writer.save(r.store_transactions, r.store_transaction_details, batches_per_wave=4)
-    writer.save(r.store_transactions, r.store_transaction_details, batches_per_wave=4)
-    return writer.written_batches(run_id)
+    writer = BatchedRunWriter(spark, output_dir or new_workspace(spark, "runs"))
+    return writer.written_batches(writer.save(r.store_transactions, r.store_transaction_details))
 
 
 def transactions_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
