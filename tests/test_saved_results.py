@@ -42,6 +42,16 @@ def test_neighbour_models_are_tuned_and_reopened(spark, tmp_path, find):
     assert predictions(load_model(spark, f"{tmp_path}/m"), data.test) == predictions(found.fitted, data.test)
 
 
+def test_approximate_votes_agree_with_exact_ones(spark, sf001):
+    data = training.prepare(jobs.customer_feature_table(spark, sf001))
+    exact = {r["customer_id"]: r for r in training.knn_search(data).predictions.collect()}
+    found = segments.approx_knn_classifier(spark, sf001).collect()
+    right = lambda rows: sum(r["prediction"] == r["label"] for r in rows) / len(exact)
+    assert {r["customer_id"] for r in found} == set(exact)
+    assert sum(r["prediction"] == exact[r["customer_id"]]["prediction"] for r in found) >= 0.9 * len(exact)
+    assert abs(right(found) - right(exact.values())) <= 0.02
+
+
 def test_a_folder_keeps_what_jobs_save(spark, sf001, tmp_path):
     folder = f"{tmp_path}/results"
     results = ResultsFolder(spark, folder)
