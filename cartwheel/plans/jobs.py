@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import affinity, audit, baskets, catalog, cube, mix, reports, sampling
+from cartwheel.operators import affinity, audit, baskets, behaviour, catalog, cube, mix, reports, sampling
 from cartwheel.operators.features import customer_features
 from cartwheel.sources.raw import RawTables
 from cartwheel.sources.runs import LatestRun, latest_run_scan as _latest_run_scan, run_inventory
@@ -309,6 +309,22 @@ def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cube.sales_cube(latest_run(r), r.shoppers, r.postal_codes)
 
 
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month still buy in later months."""
+    return behaviour.cohort_retention(latest_run(raw(spark, tables_dir)))
+
+
+def spending_tier_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves of customers between spending tiers from month to month."""
+    return behaviour.spending_tier_changes(latest_run(raw(spark, tables_dir)))
+
+
+def product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units, baskets, buyers and revenue of every catalogue product."""
+    r = raw(spark, tables_dir)
+    return behaviour.product_sales(latest_run(r), r.product_catalog)
+
+
 # ---------------------------------------------------------------- products bought together
 
 
