@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import affinity, audit, baskets, behaviour, catalog, cube, mix, reports, sampling
+from cartwheel.operators import affinity, audit, baskets, behaviour, campaigns, catalog, cube, mix, reports, sampling
 from cartwheel.operators.features import customer_features
 from cartwheel.sources.raw import RawTables
 from cartwheel.sources.runs import LatestRun, latest_run_scan as _latest_run_scan, run_inventory
@@ -181,6 +181,11 @@ def weighted_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.weighted_assignment(distinct_shoppers(raw(spark, tables_dir).shoppers))
 
 
+def campaign_effect(spark: SparkSession, tables_dir: str, start: str = campaigns.CAMPAIGN_START) -> DataFrame:
+    """What the campaign of :func:`weighted_assignment` changed in spend since ``start``, against the holdout."""
+    return campaigns.campaign_effect(latest_run(raw(spark, tables_dir)), weighted_assignment(spark, tables_dir), start)
+
+
 def sample_with_replacement(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = raw(spark, tables_dir)
     return sampling.sample_with_replacement(r.shoppers, latest_run(r))

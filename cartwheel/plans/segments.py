@@ -8,10 +8,13 @@ folder of the session's work area.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.ml import approximate, clustering, training
+from cartwheel.ml.evaluation import recognition
 from cartwheel.ml.matrix import LABEL_COLUMN, feature_matrix
 from cartwheel.operators.features import customer_features
 from cartwheel.plans.jobs import features, raw
@@ -78,6 +81,15 @@ def segment_model_training(
     return training.comparison_table(spark, _train_on_newest(results, models, test_share))
 
 
+def segment_model_report(
+    spark: SparkSession, tables_dir: str, test_share: float = 0.25, models: list[str] = training.DEFAULT_MODELS
+) -> DataFrame:
+    """How well each trained model recognises every segment among the held-out customers, which plain accuracy hides."""
+    data = training.prepare(features(raw(spark, tables_dir)), test_share)
+    found = [recognition(r.predictions, data.levels).select(F.lit(r.model).alias("model"), "*") for r in training.train_models(data, models)]
+    return reduce(DataFrame.unionByName, found)
+
+
 def segment_prediction(spark: SparkSession, tables_dir: str, results_dir: str | None = None) -> DataFrame:
     """Score every customer of the newest snapshot with the saved model of best held-out accuracy.
 
