@@ -21,25 +21,43 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 NOISE = re.compile(r"[#*$%&|<>{}\\~^=_]|!!|\?\?")
 #: Navigation rule: what separates the entries of a menu or a table row.
 SEPARATORS = frozenset({"|", "»", "›", "•", "·", ">", "/", "::"})
-#: Boilerplate rule: phrases of notices that belong to a site and not to a text, in lower case.
-BOILERPLATE = (
-    "accept cookies",
-    "all rights reserved",
-    "cookie policy",
-    "enable javascript",
-    "javascript is disabled",
-    "lorem ipsum",
-    "privacy policy",
-    "sign up for our newsletter",
-    "subscribe to our newsletter",
-    "terms of service",
-    "terms of use",
-    "use of cookies",
+#: Boilerplate rule: phrases of notices that belong to a site and not to a text, in English, French, German and Spanish.
+#: A sentence that only mentions one is prose, so the phrase must make up a third of the sentence's words.
+NOTICE = re.compile(
+    r"(?<!\w)(?:(?:accept|manage|use of|about|uses?|accepter les|utilise des|verwendet|aceptar|utiliza) cookies|cookie (?:policy|settings)"
+    r"|all rights reserved|tous droits réservés|alle rechte vorbehalten|todos los derechos reservados"
+    r"|privacy policy|politique de confidentialité|datenschutzerklärung|política de privacidad"
+    r"|terms of (?:service|use)|conditions d['’]utilisation|nutzungsbedingungen|términos de uso|mentions légales|aviso legal"
+    r"|(?:enable|activate|activez|aktivieren sie|active) javascript|javascript is disabled"
+    r"|(?:subscribe to|sign up for) (?:our|the) newsletter|lorem ipsum|copyright (?:\(c\)|©|\d{4})|© ?\d{4})(?!\w)"
 )
+#: The same for sentences that put a work under a licence. These are notices as a whole.
+LICENSED = re.compile(
+    r"(?:(?:this|the|these|all) [\w-]+ (?:is|are) )?(?:licensed|released|distributed|published|available) under (?:an? |the )?"
+    r".*(?:licen[cs]e|\bcc[ -]by|\bgpl|public domain)"
+    r"|(?:ce(?:tte)? [\w-]+ est )?(?:publiée?|distribuée?|diffusée?|disponible) sous (?:la )?licence\b"
+    r"|(?:diese[rs]? [\w-]+ (?:ist|steht|wird) )?(?:lizenziert|veröffentlicht)? ?unter (?:der |einer )?.*lizenz\b"
+    r"|(?:est[ea] [\w-]+ está )?(?:publicad[oa]|distribuid[oa]|disponible)? ?bajo (?:la |una )?licencia\b"
+)
+SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
+
+
+def notice_words(line: str) -> int:
+    """Words of the sentences of a line that are notices."""
+    total = 0
+    for sentence in SENTENCE_END.split(line.lower().strip()):
+        size = len(WORD.findall(sentence))
+        held = sum(len(WORD.findall(m[0])) for m in NOTICE.finditer(sentence))
+        if 3 * held >= size or LICENSED.match(sentence):
+            total += size
+    return total
 
 
 def line_fault(line: str) -> str | None:
-    """The rule that a line fails: ``punctuation``, ``navigation`` or ``boilerplate``; None for a good line."""
+    """The rule that a line fails: ``punctuation``, ``navigation`` or ``boilerplate``; None for a good line.
+
+    A line is boilerplate if notices make up half of its words or more, however long it is.
+    """
     found = WORD.findall(line)
     if not found:
         return None
@@ -49,8 +67,7 @@ def line_fault(line: str) -> str | None:
         return "punctuation"
     if len(found) >= 8 and sum(a == b for a, b in zip(found, found[1:])) * 3 >= len(found):
         return "punctuation"
-    lower = line.lower()
-    return "boilerplate" if len(found) <= 40 and any(p in lower for p in BOILERPLATE) else None
+    return "boilerplate" if 2 * notice_words(line) >= len(found) else None
 
 
 def word_statistics(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
