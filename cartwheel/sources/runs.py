@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TX_COLUMNS = ["transaction_id", "run_id", "customer_id", "purchase_time", "total_price", "payment"]
+# Item lines that one task groups and joins to their transactions.
+LINES_PER_PARTITION = 250_000
 LINE_COLUMNS = ["product_id", "product_price", "product_sale", "product_display"]
 
 
@@ -54,10 +56,13 @@ def divided_lines(details: DataFrame, tx: DataFrame) -> DataFrame:
     a line seen fewer times than its transaction was saved still counts once.
     A line without a transaction row keeps its raw count. The lines are
     hash-partitioned on transaction_id first, so grouping the line and joining
-    the transaction need a single shuffle of the detail table.
+    the transaction need a single shuffle of the detail table. The number of
+    partitions follows the number of lines, so a task's memory stays the same
+    however large the run is.
     """
+    parts = max(1, -(-details.count() // LINES_PER_PARTITION))
     counted = (
-        details.repartition("transaction_id")
+        details.repartition(parts, "transaction_id")
         .groupBy("transaction_id", *LINE_COLUMNS)
         .agg(F.count(F.lit(1)).alias("raw_occurrences"))
     )
