@@ -2,19 +2,24 @@
 
 The behaviour vector is standardised with population statistics (a constant
 input becomes 0). k-means restarts from several seeds and keeps the lowest
-within-cluster sum of squares; it runs with zero tolerance, so the returned
+within-cluster sum of squares; restarts run at the same time, with zero tolerance, so the returned
 assignment is a fixed point where every customer's own centre is nearest.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.ml.classifiers import fit_scaler
+from cartwheel.ml.matrix import packed
+from cartwheel.ml.training import search_parallelism
 from cartwheel.schemas import PROMOTION_COLUMNS
+from cartwheel.session import new_workspace
 
 BEHAVIOUR_COLUMNS = [
     "purchase_count", "total_spent", "avg_spent", "avg_var", "products_purchased", "avg_price",
@@ -37,16 +42,19 @@ def _compact_ids(assigned: DataFrame, col: str = "prediction") -> DataFrame:
 
 def kmeans_segments(features: DataFrame, k: int = 6, seed: int = 42, restarts: int = 10, save_path: str | None = None):
     """Cluster assignment ``customer_id, cluster`` and the fitted model with its centres."""
-    data = behaviour_vectors(features).persist()
-    best, best_cost = None, None
-    for i in range(restarts):
-        model = KMeans(k=k, seed=seed + i, tol=0.0, maxIter=300, featuresCol="features").fit(data)
-        cost = model.summary.trainingCost
-        if best_cost is None or cost < best_cost:
-            best, best_cost = model, cost
+    path = new_workspace(features.sparkSession, "behaviour")
+    behaviour_vectors(features).write.parquet(path)
+    saved = features.sparkSession.read.parquet(path)
+    data = packed(saved)
+
+    def fit(restart: int):
+        return KMeans(k=k, seed=seed + restart, tol=0.0, maxIter=300, featuresCol="features").fit(data)
+
+    with ThreadPoolExecutor(max_workers=search_parallelism(features.sparkSession)) as pool:
+        best = min(pool.map(fit, range(restarts)), key=lambda model: model.summary.trainingCost)
     if save_path is not None:
         best.write().save(save_path)
-    assigned = best.transform(data).select("customer_id", "prediction")
+    assigned = best.transform(saved).select("customer_id", "prediction")
     return _compact_ids(assigned), best
 
 

@@ -16,7 +16,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.ml.training import ROWS_PER_PARTITION
+from cartwheel.ml.matrix import ROWS_PER_PARTITION
 from cartwheel.session import broadcast_if_small
 from cartwheel.sources.runs import LATEST_RUN_CTES_SQL, LatestRun
 

@@ -5,6 +5,7 @@ Payment counts are left out of the inputs; zip enters as a number.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,25 @@ INPUT_COLUMNS = (
 
 LABEL_COLUMN = "buyer_habit_spend"
 
+# Rows per partition for iterative solvers. They run one Spark job per iteration, so small inputs are packed into few
+# partitions to keep each iteration to a handful of tasks, while large inputs stay spread out.
+ROWS_PER_PARTITION = 100_000
+
+
+def packed(df: DataFrame) -> DataFrame:
+    """``df`` in about one partition per :data:`ROWS_PER_PARTITION` rows."""
+    parts = max(1, -(-df.count() // ROWS_PER_PARTITION))
+    return df.coalesce(parts) if parts <= df.rdd.getNumPartitions() else df.repartition(parts)
+
+
+def saved_rows(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read again, packed and kept in memory.
+
+    Solvers plan hundreds of jobs over the same rows; read from files, none of those plans repeats how the rows were made.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return packed(df.sparkSession.read.parquet(path)).persist(StorageLevel.MEMORY_AND_DISK)
+
 
 def input_array(cols: list[str] = INPUT_COLUMNS) -> Column:
     """The inputs as ``array<double>``; zip text becomes its number."""

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
+from cartwheel.ml import clustering
 from cartwheel.sources import runs
 
 
@@ -16,3 +18,18 @@ def test_lines_are_spread_by_their_number(spark, monkeypatch):
     transactions = spark.range(1000).select(F.col("id").alias("transaction_id"), F.lit(1).alias("copies"))
     divided = runs.divided_lines(lines, transactions)
     assert divided.rdd.getNumPartitions() == 10 and divided.count() == 1000
+
+
+def test_clustering_packs_small_inputs(spark, monkeypatch):
+    seen = []
+
+    class Watched(KMeans):
+        def fit(self, dataset):
+            seen.append(dataset.rdd.getNumPartitions())
+            return super().fit(dataset)
+
+    monkeypatch.setattr(clustering, "KMeans", Watched)
+    columns = [(F.col("id") % (i + 7)).cast("double").alias(c) for i, c in enumerate(clustering.BEHAVIOUR_COLUMNS)]
+    rows = spark.range(200).repartition(16).select(F.col("id").alias("customer_id"), *columns)
+    assignment, _ = clustering.kmeans_segments(rows, restarts=2)
+    assert seen == [1, 1] and assignment.count() == 200
