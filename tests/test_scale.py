@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
-from cartwheel.ml import clustering
+from cartwheel.ml import clustering, training
+from cartwheel.ml.matrix import INPUT_COLUMNS, LABEL_COLUMN
+from cartwheel.ml.neighbours import nearest_neighbours
 from cartwheel.sources import runs
 
 
@@ -33,3 +36,25 @@ def test_clustering_packs_small_inputs(spark, monkeypatch):
     rows = spark.range(200).repartition(16).select(F.col("id").alias("customer_id"), *columns)
     assignment, _ = clustering.kmeans_segments(rows, restarts=2)
     assert seen == [1, 1] and assignment.count() == 200
+
+
+def test_split_rows_do_not_carry_the_plan_that_made_them(spark, capsys):
+    inputs = [(F.col("id") % (i + 2)).alias(c) for i, c in enumerate(INPUT_COLUMNS)]
+    label = F.concat(F.lit("label "), F.col("id") % 2).alias(LABEL_COLUMN)
+    data = training.prepare(spark.range(100).select(F.col("id").alias("customer_id"), *inputs, label))
+    data.train.explain()
+    plan = capsys.readouterr().out
+    assert "parquet" in plan and "Join" not in plan
+    assert (data.train.count(), data.test.count(), data.levels) == (80, 20, ["label 0", "label 1"])
+
+
+def test_neighbours_at_equal_distance_come_by_id(spark):
+    rng = np.random.default_rng(3)
+    points = rng.integers(0, 4, size=(300, 3)).astype(float)
+    queries = spark.createDataFrame([(0, i, p.tolist()) for i, p in enumerate(points[:40])], "part long, qid long, x array<double>")
+    reference = spark.createDataFrame([(0, i, "a", p.tolist()) for i, p in enumerate(points)], "part long, tid long, label string, x array<double>")
+    found = nearest_neighbours(queries, reference, 5, block_rows=70).orderBy("qid", "rank").collect()
+    for q in range(40):
+        distance = np.sqrt(((points - points[q]) ** 2).sum(axis=1))
+        wanted = np.lexsort((np.arange(300), distance))[:5]
+        assert [(r["tid"], r["dist"]) for r in found if r["qid"] == q] == [(t, distance[t]) for t in wanted]
