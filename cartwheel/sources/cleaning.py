@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from cartwheel.functions.codes import canonical_category, zero_pad
 from cartwheel.schemas import RAW_TABLES
 from cartwheel.session import broadcast_if_small
-from cartwheel.sources.runs import LINE_COLUMNS
+from cartwheel.sources.runs import LINE_COLUMNS, line_partitions
 from cartwheel.sources.versioned import VersionedTable
 
 TABLES = ["shoppers", "product_catalog", "store_transactions", "store_transaction_details"]
@@ -73,15 +73,17 @@ def judged_tables(shoppers: DataFrame, catalog: DataFrame, transactions: DataFra
 
     Transactions need a known customer, lines a clean transaction and a known product. A transaction
     saved k times has each line k times over, so a line stays once for every k times that it was saved, rounded up.
+    Both are spread alike, by the number of lines, so that a task's share doesn't grow with the tables.
     """
+    parts = line_partitions(details)
     fine = F.lit(None).cast("string")
     customers = _once(shoppers, "customer_id").drop("copies")
     known = broadcast_if_small(customers.select("customer_id", F.lit(True).alias("known")))
-    bought = _once(transactions, "transaction_id").join(known, "customer_id", "left")
+    bought = _once(transactions.repartition(parts, "transaction_id"), "transaction_id").join(known, "customer_id", "left")
     bought = bought.withColumn("reason", F.when(F.col("known").isNull(), "unknown_customer")).drop("known")
 
     keys = ["transaction_id", "run_id"]
-    counted = details.repartition("transaction_id").groupBy(*keys, *LINE_COLUMNS).agg(F.count(F.lit(1)).alias("saved"))
+    counted = details.repartition(parts, "transaction_id").groupBy(*keys, *LINE_COLUMNS).agg(F.count(F.lit(1)).alias("saved"))
     sold = bought.select("transaction_id", F.col("run_id").alias("sold_in"), "copies", F.col("reason").isNull().alias("clean"))
     products = broadcast_if_small(catalog.select("product_id", F.lit(True).alias("listed")))
     copies = F.when(F.col("sold_in") == F.col("run_id"), F.col("copies")).otherwise(1)

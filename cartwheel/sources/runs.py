@@ -9,6 +9,8 @@ transaction.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,31 +40,36 @@ def require_latest_run(transactions: DataFrame, details: DataFrame) -> int:
     return run
 
 
-def distinct_transactions(transactions: DataFrame) -> DataFrame:
+def line_partitions(details: DataFrame) -> int:
+    """Partitions for ``details``, so that a task's lines stay as many however large the table is."""
+    return max(1, -(-details.count() // LINES_PER_PARTITION))
+
+
+def distinct_transactions(transactions: DataFrame, parts: int | None = None) -> DataFrame:
     """One row per transaction_id with its columns and ``copies``, the number of saved rows.
 
-    Rows equal in transaction_id are exact copies, so any row's values stand for all.
+    Rows equal in transaction_id are exact copies, so any row's values stand for all. With ``parts``, the rows
+    are hash-partitioned on transaction_id into so many partitions, where lines spread alike join them in place.
     """
-    return transactions.groupBy("transaction_id").agg(
+    spread = transactions if parts is None else transactions.repartition(parts, "transaction_id")
+    return spread.groupBy("transaction_id").agg(
         *[F.any_value(c).alias(c) for c in TX_COLUMNS[1:]],
         F.count(F.lit(1)).alias("copies"),
     )
 
 
-def divided_lines(details: DataFrame, tx: DataFrame) -> DataFrame:
+def divided_lines(details: DataFrame, tx: DataFrame, parts: int | None = None) -> DataFrame:
     """Distinct item lines with ``occurrences``: raw occurrences divided by the transaction's copies.
 
     ``tx`` is the output of :func:`distinct_transactions`. Division rounds up, so
     a line seen fewer times than its transaction was saved still counts once.
     A line without a transaction row keeps its raw count. The lines are
     hash-partitioned on transaction_id first, so grouping the line and joining
-    the transaction need a single shuffle of the detail table. The number of
-    partitions follows the number of lines, so a task's memory stays the same
-    however large the run is.
+    the transaction need a single shuffle of the detail table, if ``tx`` has as
+    many partitions. Their number is ``parts``, or follows the number of lines.
     """
-    parts = max(1, -(-details.count() // LINES_PER_PARTITION))
     counted = (
-        details.repartition(parts, "transaction_id")
+        details.repartition(parts or line_partitions(details), "transaction_id")
         .groupBy("transaction_id", *LINE_COLUMNS)
         .agg(F.count(F.lit(1)).alias("raw_occurrences"))
     )
@@ -90,15 +97,20 @@ class LatestRun:
         self.raw_transactions = transactions.where(F.col("run_id") == F.lit(self.run_id))
         self.raw_details = details.where(F.col("run_id") == F.lit(self.run_id))
 
+    @cached_property
+    def parts(self) -> int:
+        """Partitions of both tables by transaction_id; lines and transactions then meet without another shuffle."""
+        return line_partitions(self.raw_details)
+
     @property
     def transactions(self) -> DataFrame:
         """One row per transaction_id of the run, with ``copies``."""
-        return distinct_transactions(self.raw_transactions)
+        return distinct_transactions(self.raw_transactions, self.parts)
 
     @property
     def lines(self) -> DataFrame:
         """Distinct lines of the run with ``occurrences`` and the transaction's ``copies``."""
-        return divided_lines(self.raw_details, self.transactions)
+        return divided_lines(self.raw_details, self.transactions, self.parts)
 
     @property
     def known_lines(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartwheel.ml import clustering, training
 from cartwheel.ml.matrix import INPUT_COLUMNS, LABEL_COLUMN
 from cartwheel.ml.neighbours import nearest_neighbours
-from cartwheel.sources import runs
+from cartwheel.sources import cleaning, runs
 
 
 def test_lines_are_spread_by_their_number(spark, monkeypatch):
@@ -23,6 +23,26 @@ def test_lines_are_spread_by_their_number(spark, monkeypatch):
     assert divided.rdd.getNumPartitions() == 10 and divided.count() == 1000
 
 
+def test_transactions_and_their_lines_are_spread_alike(spark, monkeypatch):
+    monkeypatch.setattr(runs, "LINES_PER_PARTITION", 100)
+    monkeypatch.setattr(cleaning, "broadcast_if_small", F.broadcast)
+    bought = spark.range(1000).select(
+        F.col("id").cast("string").alias("transaction_id"), F.lit(1).alias("run_id"), F.col("id").alias("customer_id"),
+        F.lit(None).cast("timestamp_ntz").alias("purchase_time"), F.lit(2.0).alias("total_price"), F.lit("card").alias("payment"),
+    )
+    sold = bought.select(
+        "transaction_id", "run_id", F.lit(1).cast("long").alias("product_id"), F.lit(2.0).alias("product_price"),
+        F.lit(True).alias("product_sale"), F.lit(False).alias("product_display"),
+    )
+    run = runs.LatestRun(bought, sold, 1)
+    assert run.transactions.rdd.getNumPartitions() == run.lines.rdd.getNumPartitions() == 10
+    assert run.lines.where("copies = 1 and occurrences = 1").count() == 1000
+    people = bought.select("customer_id")
+    judged = cleaning.judged_tables(people, sold.select("product_id").distinct(), bought, sold)
+    assert [judged[t].rdd.getNumPartitions() for t in ("store_transactions", "store_transaction_details")] == [10, 10]
+    assert judged["store_transaction_details"].where("reason is null").count() == 1000
+
+
 def test_clustering_packs_small_inputs(spark, monkeypatch):
     seen = []
 
