@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.ml import clustering, training
+from cartwheel.ml import clustering, forests, training
 from cartwheel.ml.classifiers import GaussianNaiveBayes, LinearSVM, Logistic, RandomForest, RbfSVM
 from cartwheel.ml.evaluation import accuracy, majority_share
 from cartwheel.operators import sketches
@@ -79,6 +79,37 @@ def test_grid_search_picks_best_mean_and_refits(spark):
     assert 0.0 <= res.cv_accuracy <= 1.0 and res.test_accuracy > 0.9
 
 
+def test_one_deep_forest_answers_for_smaller_ones(spark, tmp_path):
+    xs, labels = _blobs(400)
+    rows = _frame(spark, np.array(xs) * 0.3, labels).coalesce(1)
+    fitted = RandomForest(12, None).fit(rows, ["a", "b", "c"])
+    fitted.model.write().save(str(tmp_path / "forest"))
+    nodes = forests.ForestNodes(spark, str(tmp_path / "forest"))
+    x = np.array([r["x"] for r in rows.collect()])
+    whole = [r["prediction"] for r in fitted.predict(rows).collect()]
+    assert ["abc"[i] for i in nodes.predict(x, nodes.ends(30), [12])[:, 0]] == whole
+    # A forest of stumps sees one input each; all of a deep tree's upper levels do so too.
+    for depth in (1, 2):
+        ends, level = nodes.ends(depth), nodes.roots
+        for _ in range(depth):
+            level = level[~ends[level]]
+            level = np.concatenate([nodes.left[level], nodes.right[level]])
+        assert ends[level].all()
+
+
+def test_forest_search_fits_once_for_each_fold(spark, monkeypatch):
+    fits = []
+    fit = RandomForest.fit
+    monkeypatch.setattr(RandomForest, "fit", lambda self, *a: fits.append((self.num_trees, self.max_depth)) or fit(self, *a))
+    xs, labels = _blobs(150)
+    rows = _frame(spark, xs, labels)
+    train = rows.where(F.col("customer_id") < 120).withColumn("fold", (F.col("customer_id") % 5).cast("int"))
+    data = training.SplitData(train.persist(), rows.where(F.col("customer_id") >= 120).persist(), ["a", "b", "c"])
+    found = training.forest_search(data, [RandomForest(t, d) for t in (5, 10) for d in (None, 1, 3)])
+    assert fits[:5] == [(10, 30)] * 5 and len(fits) == 6
+    assert found.cv_accuracy > 0.9 and found.test_accuracy > 0.9
+
+
 def test_kmeans_law_on_planted_clusters(spark):
     rng = np.random.default_rng(5)
     rows = []
