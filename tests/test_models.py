@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.ml import clustering, forests, training
+from cartwheel.ml import clustering, forests, linear, training
 from cartwheel.ml.classifiers import GaussianNaiveBayes, LinearSVM, Logistic, RandomForest, RbfSVM
 from cartwheel.ml.evaluation import accuracy, majority_share
 from cartwheel.operators import sketches
@@ -110,6 +110,35 @@ def test_forest_search_fits_once_for_each_fold(spark, monkeypatch):
     assert found.cv_accuracy > 0.9 and found.test_accuracy > 0.9
 
 
+@pytest.mark.parametrize("grid", [training.logistic_grid, training.linear_svm_grid])
+def test_linear_machines_of_a_search_share_their_passes(spark, monkeypatch, grid):
+    passes = []
+    step = linear._next_steps
+    monkeypatch.setattr(linear, "_next_steps", lambda *a: passes.append(len(a[2])) or step(*a))
+    xs, labels = _blobs(150)
+    rows = _frame(spark, xs, labels).withColumn("fold", (F.col("customer_id") % 5).cast("int"))
+    data = training.SplitData(rows.where("customer_id < 120").persist(), rows.where("customer_id >= 120").persist(), ["a", "b", "c"])
+    found = training.linear_search(grid(), data)
+    assert passes[0] >= 6 * 3 * 3 and len(passes) < 150
+    assert found.cv_accuracy > 0.9 and found.test_accuracy > 0.9
+
+
+@pytest.mark.parametrize("c", [0.1, 10.0])
+def test_linear_machines_reach_the_least_loss(spark, c):
+    xs, labels = _blobs(150)
+    rows = _frame(spark, np.array(xs) * 0.4, labels)
+    own = np.array(labels) == "a"
+    for model, loss in (
+        (Logistic(c, "ovr"), lambda s: np.logaddexp(0, s) - own * s), (LinearSVM(c), lambda s: np.maximum(0, 1 - np.where(own, s, -s))),
+    ):
+        fit = model.fit(rows, ["a", "b", "c"])
+        z = np.hstack([fit.inputs(np.array([r["x"] for r in rows.orderBy("customer_id").collect()])), np.ones((150, 1))])
+        value = lambda w: c * loss(z @ w).sum() + (w[:-1] ** 2).sum() / 2
+        w = fit.weights[0]
+        near = [w + size * d for d in np.random.default_rng(1).normal(size=(300, 3)) for size in (0.01, 0.1, 1.0)]
+        assert value(w) <= min(map(value, near)) * 1.003
+
+
 def test_kmeans_law_on_planted_clusters(spark):
     rng = np.random.default_rng(5)
     rows = []
