@@ -237,7 +237,7 @@ MODEL_SEARCHES = {
     "logistic_regression": lambda d: linear_search(logistic_grid(), d),
     "knn_classifier": knn_search,
     "gaussian_naive_bayes": naive_bayes_search,
-    "svm_linear": lambda d: grid_search(linear_svm_grid(), d),
+    "svm_linear": lambda d: linear_search(linear_svm_grid(), d),
     "svm_rbf": lambda d: grid_search(rbf_svm_grid(), d),
 }
 
