@@ -238,7 +238,7 @@ MODEL_SEARCHES = {
     "knn_classifier": knn_search,
     "gaussian_naive_bayes": naive_bayes_search,
     "svm_linear": lambda d: linear_search(linear_svm_grid(), d),
-    "svm_rbf": lambda d: grid_search(rbf_svm_grid(), d),
+    "svm_rbf": lambda d: linear_search(rbf_svm_grid(), d),
 }
 
 DEFAULT_MODELS = ["random_forest", "logistic_regression", "knn_classifier", "gaussian_naive_bayes"]
