@@ -97,6 +97,11 @@ def test_one_deep_forest_answers_for_smaller_ones(spark, tmp_path):
         assert ends[level].all()
 
 
+def test_forests_keep_the_node_of_each_row_between_passes(spark):
+    rows = _frame(spark, *_blobs(60))
+    assert RandomForest(3, None).fit(rows, ["a", "b", "c"]).model.getCacheNodeIds()
+
+
 def test_forest_search_fits_once_for_each_fold(spark, monkeypatch):
     fits = []
     fit = RandomForest.fit
