@@ -68,19 +68,14 @@ def value_buckets(df: DataFrame, value_col: str, buckets: int = 256, accuracy: i
 
 
 def _bucket_expr(x: Column, cuts: list[float]) -> Column:
-    # Binary search over the cut list as nested CASE expressions: interval
-    # buckets have odd ids, the bucket of a cut value c_i has id 2i.
-    def search(lo: int, hi: int) -> Column:
-        # cuts[lo:hi] are candidates; result is the bucket id for x.
-        if lo >= hi:
-            return F.lit(2 * lo + 1)
-        mid = (lo + hi) // 2
-        c = F.lit(cuts[mid])
-        return F.when(x < c, search(lo, mid)).when(x == c, F.lit(2 * mid + 2)).otherwise(search(mid + 1, hi))
-
+    # Interval buckets have odd ids, the bucket of the i-th cut value, from 0, has id 2i + 2. The cuts are compared in an
+    # array, as an expression that names each of them is too long for Spark to compile and costs far more per row.
     if not cuts:
         return F.when(x.isNull(), F.lit(1)).otherwise(F.lit(0))
-    return F.when(x.isNull(), F.lit(2 * len(cuts) + 2)).otherwise(search(0, len(cuts)))
+    passed = F.aggregate(
+        F.array(*[F.lit(float(c)) for c in cuts]), F.lit(1), lambda n, c: n + (c <= x).cast("int") + (c < x).cast("int")
+    )
+    return F.when(x.isNull(), F.lit(2 * len(cuts) + 2)).otherwise(passed)
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs: list[float]) -> dict[float, float | None]:

@@ -19,6 +19,7 @@ from cartwheel.functions.keyhash import key_uniform
 from cartwheel.operators.catalog import is_promoted
 from cartwheel.operators.features import distinct_shoppers
 from cartwheel.operators.ranking import hash_bucket, positions_by_id, rank_within
+from cartwheel.session import broadcast_if_small
 from cartwheel.sources.runs import LatestRun
 
 # Draws generated per row before a repartition spreads the next level.
@@ -95,23 +96,28 @@ def explode_counts(df: DataFrame, count_col: str, index_col: str, chunk: int = D
     """One row per ``index_col`` in 1..count for every input row; rows with count <= 0 give none.
 
     Large counts are cut into chunks that are spread over the cluster before
-    the inner explode, so no single task generates a huge request.
+    the inner explode, so no single task generates a huge request. The number of
+    tasks is given, since the chunks are so small that Spark would merge them into one.
     """
     n = F.col(count_col)
     chunks = df.where(n > 0).withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("long")))
     )
-    spread = chunks.repartition("_chunk", *[c for c in df.columns if c != count_col])
+    tasks = 4 * df.sparkSession.sparkContext.defaultParallelism
+    spread = chunks.repartition(tasks, "_chunk", *[c for c in df.columns if c != count_col])
     lo = F.col("_chunk") * chunk + 1
     hi = F.least(n.cast("long"), (F.col("_chunk") + 1) * chunk)
     return spread.withColumn(index_col, F.explode(F.sequence(lo, hi))).drop("_chunk")
 
 
 def draws_from_pool(draws: DataFrame, pool: DataFrame, size: Column, key_parts: list[Column], salt: str, pos_join: list[str]) -> DataFrame:
-    """Attach pool rows to draws: position ``floor(u(salt, parts) * size) + 1``."""
+    """Attach pool rows to draws: position ``floor(u(salt, parts) * size) + 1``.
+
+    Draws can outnumber the pool by far, so a pool that is small enough goes to them.
+    """
     u = key_uniform(salt, *key_parts)
     picked = draws.withColumn("position", (F.floor(u * size) + 1).cast("long"))
-    return picked.join(pool, pos_join + ["position"])
+    return picked.join(broadcast_if_small(pool), pos_join + ["position"])
 
 
 def sample_with_replacement(shoppers: DataFrame, run: LatestRun, salt: str = "draw") -> DataFrame:

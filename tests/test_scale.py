@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cartwheel.ml import clustering, training
 from cartwheel.ml.matrix import INPUT_COLUMNS, LABEL_COLUMN
 from cartwheel.ml.neighbours import nearest_neighbours
+from cartwheel.operators import ranking, sampling
 from cartwheel.sources import cleaning, runs
 
 
@@ -78,3 +79,16 @@ def test_neighbours_at_equal_distance_come_by_id(spark):
         distance = np.sqrt(((points - points[q]) ** 2).sum(axis=1))
         wanted = np.lexsort((np.arange(300), distance))[:5]
         assert [(r["tid"], r["dist"]) for r in found if r["qid"] == q] == [(t, distance[t]) for t in wanted]
+
+
+def test_draws_are_made_in_many_tasks(spark):
+    requests = spark.range(40).select("id", F.lit(1000).alias("n"))
+    draws = sampling.explode_counts(requests, "n", "draw_no")
+    tasks = draws.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(tasks) > 1 and sum(r["count"] for r in tasks) == 40_000
+
+
+def test_buckets_follow_the_order_of_values(spark):
+    rows = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (5.0,), (9.0,), (float("nan"),), (None,)], "v double")
+    found = rows.select(ranking._bucket_expr(F.col("v"), [2.0, 5.0]).alias("b")).collect()
+    assert [r["b"] for r in found] == [1, 2, 3, 4, 5, 5, 6]
