@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
-from cartwheel.ml import clustering, training
+from cartwheel.ml import classifiers, clustering, training
 from cartwheel.ml.matrix import INPUT_COLUMNS, LABEL_COLUMN
 from cartwheel.ml.neighbours import nearest_neighbours
 from cartwheel.operators import ranking, sampling
@@ -92,3 +92,10 @@ def test_buckets_follow_the_order_of_values(spark):
     rows = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (5.0,), (9.0,), (float("nan"),), (None,)], "v double")
     found = rows.select(ranking._bucket_expr(F.col("v"), [2.0, 5.0]).alias("b")).collect()
     assert [r["b"] for r in found] == [1, 2, 3, 4, 5, 5, 6]
+
+
+def test_forests_spread_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(classifiers, "FOREST_ROWS_PER_TASK", 50)
+    rows = spark.range(200).coalesce(1)
+    assert classifiers._spread(rows).rdd.getNumPartitions() == 4 and classifiers._spread(rows).count() == 200
+    assert classifiers._spread(rows.limit(50)).rdd.getNumPartitions() == 1
